@@ -86,15 +86,16 @@ _PARTIAL_SCHEMA = T.StructType([
 
 
 def _sum_chunks(partials: DataFrame, size: int) -> np.ndarray:
-    """Element-wise sum of chunked partial results across tasks, reassembled on the driver."""
+    """Element-wise sum of chunked partial results across tasks, reassembled on the driver.
 
-    def add(pdf):
-        import pandas as pd
-
-        total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "vals": [total]})
+    Chunks are summed per chunk number by MLlib's ``Summarizer`` (a JVM
+    aggregate with map-side combining), so reducers never run Python.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
 
-    summed = partials.groupBy("chunk").applyInPandas(add, schema=_PARTIAL_SCHEMA)
+    summed = partials.groupBy("chunk").agg(
+        vector_to_array(Summarizer.sum(array_to_vector("vals"))).alias("vals"))
     out = np.zeros(size, dtype=np.float64)
     for row in summed.collect():
         start = row["chunk"] * CHUNK
@@ -103,6 +104,17 @@ def _sum_chunks(partials: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def fit_input(df: DataFrame) -> DataFrame:
+    """Merge input partitions down to the cluster's task slots without a shuffle.
+
+    Every task of a fitting pass emits one fixed-size partial result (d x d or
+    d x l numbers), so more tasks than slots only add shuffle volume.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    return df.coalesce(slots) if parts > slots else df
+
+
 def gram_statistics(df: DataFrame, column: str, dim: int) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, column sums, X'X) of the vectors in ``column`` over all rows, in one pass."""
     tri = np.triu_indices(dim)
@@ -128,7 +140,7 @@ def gram_statistics(df: DataFrame, column: str, dim: int) -> tuple[int, np.ndarr
             names=["chunk", "vals"],
         )
 
-    partials = df.select(column).mapInArrow(partial, _PARTIAL_SCHEMA)
+    partials = fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA)
     flat = _sum_chunks(partials, size)
     n = int(round(flat[0]))
     s = flat[1:1 + dim]
@@ -171,7 +183,7 @@ def _times_basis(df: DataFrame, column: str, dim: int, q: np.ndarray) -> tuple[i
             [pa.array(chunks, pa.int32()), pa.array(list(vals), pa.list_(pa.float64()))], names=["chunk", "vals"]
         )
 
-    flat = _sum_chunks(df.select(column).mapInArrow(partial, _PARTIAL_SCHEMA), size)
+    flat = _sum_chunks(fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA), size)
     bq.unpersist()
     return int(round(flat[0])), flat[1:1 + dim], flat[1 + dim:].reshape(dim, l)
 
