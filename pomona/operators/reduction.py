@@ -287,6 +287,39 @@ def matrix_project(df: DataFrame, column: str, matrix: np.ndarray, names: list[s
     return df.select(*keep, column).mapInArrow(project, out_schema)
 
 
+def matrix_project_by_model(df: DataFrame, column: str, matrices: dict[str, np.ndarray], names: list[str],
+                            keep: list[str], model_col: str = "model") -> DataFrame:
+    """One pass over rows of several models, each multiplied by its own d x m matrix.
+
+    Each Arrow batch is split by model and every slice is one NumPy product;
+    the per-model matrices are broadcast once. Rows of models without a
+    matrix are dropped.
+    """
+    import pyarrow.compute as pc
+
+    spark = df.sparkSession
+    bm = spark.sparkContext.broadcast({k: np.asarray(v, dtype=np.float64) for k, v in matrices.items()})
+    cols = list(dict.fromkeys(keep + [model_col]))
+    in_schema = df.select(*keep).schema
+    out_schema = T.StructType(list(in_schema.fields) + [T.StructField(n, T.DoubleType(), True) for n in names])
+
+    def project(batches):
+        mats = bm.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            models = batch.column(model_col)
+            for name, m in mats.items():
+                part = batch.filter(pc.equal(models, name))
+                if part.num_rows == 0:
+                    continue
+                p = arrow_matrix(part.column(column), m.shape[0]) @ m
+                arrays = [part.column(c) for c in keep] + [pa.array(p[:, j], pa.float64()) for j in range(m.shape[1])]
+                yield pa.RecordBatch.from_arrays(arrays, names=keep + names)
+
+    return df.select(*cols, column).mapInArrow(project, out_schema)
+
+
 def project_scores(df: DataFrame, column: str, basis: Basis, keep: list[str] | None = None,
                    prefix: str = "F") -> DataFrame:
     """Uncentred scores ``x · v_j`` for every axis, as columns ``F1..Fk``."""

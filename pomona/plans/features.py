@@ -137,37 +137,27 @@ def pca_transform(spark: SparkSession, tables_dir: str, model: str = "cnn_b_pool
     return red.project_scores(rows, "features", fit.basis, keep=["path", "extracted_at"])
 
 
+def _catalogue_dims(models: DataFrame) -> dict[str, int]:
+    """Model name to vector length, from the (small, fixed) catalogue."""
+    return {r["model"]: int(r["dim"]) for r in models.select("model", "dim").collect()}
+
+
 def matrix_project(spark: SparkSession, tables_dir: str, matrix_fn=formula_matrix) -> DataFrame:
-    """Every usable vector times a supplied dim x 2 matrix (``matrix_fn(dim, 2)``), keys kept."""
+    """Every usable vector times a supplied dim x 2 matrix (``matrix_fn(dim, 2)``), keys kept, in one pass."""
     features, models = _tables(spark, tables_dir)
     usable = feat.usable_rows(features, models).select("path", "model", "extracted_at", "features")
-    dims = {r["model"]: int(r["dim"]) for r in models.select("model", "dim").collect()}
-    parts = []
-    for model, dim in sorted(dims.items()):
-        rows = usable.where(F.col("model") == model)
-        parts.append(red.matrix_project(rows, "features", matrix_fn(dim, 2), ["P1", "P2"],
-                                        keep=["path", "model", "extracted_at"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    matrices = {m: matrix_fn(d, 2) for m, d in _catalogue_dims(models).items()}
+    return red.matrix_project_by_model(usable, "features", matrices, ["P1", "P2"], keep=["path", "model", "extracted_at"])
 
 
 def batch_infer_features(spark: SparkSession, tables_dir: str, batch_size: int = 64) -> DataFrame:
-    """A supplied dense+ReLU model (8 outputs) over every usable stored vector, per model."""
+    """A supplied dense+ReLU model (8 outputs) over every usable stored vector, in one pass."""
     features, models = _tables(spark, tables_dir)
     usable = feat.usable_rows(features, models).select("path", "model", "extracted_at", "features")
-    dims = {r["model"]: int(r["dim"]) for r in models.select("model", "dim").collect()}
-    parts = []
-    for model, dim in sorted(dims.items()):
-        handle = broadcast_model(spark, DenseRelu(formula_matrix(dim, TINY_MODEL_OUTPUTS)))
-        rows = usable.where(F.col("model") == model)
-        parts.append(batch_infer(rows, handle, "features", "outputs", dim, TINY_MODEL_OUTPUTS,
-                                 keep=["path", "model", "extracted_at"], batch_size=batch_size))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    nets = {m: DenseRelu(formula_matrix(d, TINY_MODEL_OUTPUTS)) for m, d in _catalogue_dims(models).items()}
+    handle = broadcast_model(spark, nets)
+    return batch_infer(usable, handle, "features", "outputs", None, TINY_MODEL_OUTPUTS,
+                       keep=["path", "model", "extracted_at"], batch_size=batch_size, model_col="model")
 
 
 def _fit_report(spark: SparkSession, out: str, fit: Fit) -> None:

@@ -74,3 +74,22 @@ def local_os_path(path: str) -> str:
 
 def makedirs_local(path: str) -> None:
     os.makedirs(local_os_path(path), exist_ok=True)
+
+
+def ship_package(spark: SparkSession, archive: str) -> str:
+    """Zip the ``pomona`` package to ``archive`` (a driver path) and add it to every executor.
+
+    Equivalent to ``spark-submit --py-files``: Python workers on the executors
+    can then import the package that the Arrow batch functions live in.
+    """
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    with zipfile.ZipFile(local_os_path(archive), "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(local_os_path(archive))
+    return archive

@@ -19,8 +19,12 @@ REPORT_COLUMNS = ["path", "idx", "nb_images", "nb_slaves", "elapsed", "nb_cores"
 
 
 def text_lines(content) -> F.Column:
-    """Lines of a text, each without its trailing CR; the text after the last LF is the final element."""
-    return F.transform(F.split(content, "\n", -1), lambda l: F.regexp_replace(l, "\r$", ""))
+    """Lines of a text, each without its trailing CR; the text after the last LF is the final element.
+
+    CR-LF pairs are folded to LF on the whole text first, which gives the same
+    lines as stripping each line's trailing CR, in one pass over the text.
+    """
+    return F.split(F.regexp_replace(content, "\r\n", "\n"), "\n", -1)
 
 
 def _field(fields, header, name: str) -> F.Column:
