@@ -178,7 +178,7 @@ def reduce_features_pca(spark: SparkSession, tables_dir: str, model: str = "cnn_
     return spark.read.parquet(out)
 
 
-def global_index(df: DataFrame, order_col: str, name: str = "idx") -> DataFrame:
+def global_index(df: DataFrame, order_col, name: str = "idx") -> DataFrame:
     """0-based rank by ``order_col`` without a single-partition window.
 
     A global sort range-partitions the rows; each row's id within its
@@ -188,7 +188,8 @@ def global_index(df: DataFrame, order_col: str, name: str = "idx") -> DataFrame:
     """
     spark = df.sparkSession
     mask = (1 << 33) - 1
-    ordered = df.orderBy(order_col).withColumn("_mid", F.monotonically_increasing_id())
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_pos", F.col("_mid").bitwiseAND(mask))
     ordered = ordered.checkpoint(eager=True)
     counts = sorted((r["_pid"], r["n"]) for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
