@@ -67,13 +67,52 @@ def sign_fix(axes: np.ndarray) -> np.ndarray:
 
 
 def arrow_matrix(arr: pa.Array, dim: int) -> np.ndarray:
-    """A list<float|double> Arrow column of equal-length rows as an (n, dim) float64 matrix."""
+    """Equal-length vectors as an (n, dim) float64 matrix.
+
+    Accepts ``list<float|double>`` columns and packed ``binary`` columns of
+    little-endian float32 values (``dim`` x 4 bytes per row, no nulls).
+    """
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
+    if pa.types.is_binary(arr.type) or pa.types.is_large_binary(arr.type):
+        width = np.int64 if pa.types.is_large_binary(arr.type) else np.int32
+        offsets = np.frombuffer(arr.buffers()[1], dtype=width)[arr.offset:arr.offset + len(arr) + 1]
+        data = np.frombuffer(arr.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
+        return data.view("<f4").astype(np.float64).reshape(len(arr), dim)
     values = arr.flatten().to_numpy(zero_copy_only=False)
     return values.astype(np.float64, copy=False).reshape(len(arr), dim)
 
 
+ARROW_BATCH_BYTES = 64 << 20
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+class bounded_arrow_batches:
+    """Cap Arrow batches sent to Python at about 64 MB of vectors while a fit runs.
+
+    Wide rows (100,352 floats) would otherwise make Spark's default batch of
+    10,000 rows several gigabytes.
+    """
+
+    def __init__(self, spark: SparkSession, dim: int):
+        self.spark = spark
+        self.rows = max(1, min(10000, ARROW_BATCH_BYTES // (8 * max(dim, 1))))
+        self.old = None
+
+    def __enter__(self):
+        self.old = self.spark.conf.get(_BATCH_KEY, None)
+        current = int(self.old) if self.old else 10000
+        self.spark.conf.set(_BATCH_KEY, str(min(current, self.rows)))
+        return self
+
+    def __exit__(self, *exc):
+        if self.old is None:
+            self.spark.conf.unset(_BATCH_KEY)
+        else:
+            self.spark.conf.set(_BATCH_KEY, self.old)
+        return False
+
+
 def _chunk_rows(flat: np.ndarray):
     for c, start in enumerate(range(0, flat.size, CHUNK)):
         yield c, flat[start:start + CHUNK]
@@ -141,7 +180,8 @@ def gram_statistics(df: DataFrame, column: str, dim: int) -> tuple[int, np.ndarr
         )
 
     partials = fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA)
-    flat = _sum_chunks(partials, size)
+    with bounded_arrow_batches(df.sparkSession, dim):
+        flat = _sum_chunks(partials, size)
     n = int(round(flat[0]))
     s = flat[1:1 + dim]
     g = np.zeros((dim, dim))
@@ -183,7 +223,8 @@ def _times_basis(df: DataFrame, column: str, dim: int, q: np.ndarray) -> tuple[i
             [pa.array(chunks, pa.int32()), pa.array(list(vals), pa.list_(pa.float64()))], names=["chunk", "vals"]
         )
 
-    flat = _sum_chunks(fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA), size)
+    with bounded_arrow_batches(spark, dim):
+        flat = _sum_chunks(fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA), size)
     bq.unpersist()
     return int(round(flat[0])), flat[1:1 + dim], flat[1 + dim:].reshape(dim, l)
 

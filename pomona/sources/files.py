@@ -9,12 +9,14 @@ a listing the driver performs anyway when it builds the file index.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions.paths import glob_to_regex, name_matches
+from pomona.session import local_os_path
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -37,24 +39,57 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
-def list_empty_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool = True) -> DataFrame:
-    """Zero-length files under ``root`` whose name matches ``glob``, in the binary-file schema."""
-    import re
+def _local_empty_files(root_path: str, pattern, recursive: bool):
+    """(path, mtime in ms) of zero-length files below a local folder, by an OS directory walk."""
+    out = []
+    stack = [root_path]
+    while stack:
+        folder = stack.pop()
+        try:
+            entries = list(os.scandir(folder))
+        except FileNotFoundError:
+            continue
+        for entry in entries:
+            if entry.is_dir(follow_symlinks=False):
+                if recursive:
+                    stack.append(entry.path)
+                continue
+            st = entry.stat(follow_symlinks=False)
+            if st.st_size == 0 and pattern.match(entry.name):
+                out.append(("file:" + entry.path, st.st_mtime_ns // 1_000_000))
+    return out
 
-    pattern = re.compile(glob_to_regex(glob))
+
+def _hadoop_empty_files(spark: SparkSession, root: str, pattern, recursive: bool):
     fs, hpath = _hadoop_fs(spark, root)
-    rows = []
+    out = []
     if fs.exists(hpath):
         it = fs.listFiles(hpath, recursive)
         while it.hasNext():
             status = it.next()
-            if status.getLen() != 0:
-                continue
-            p = status.getPath()
-            if not pattern.match(p.getName()):
-                continue
-            ts = dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0, tz=dt.timezone.utc)
-            rows.append((p.toString(), ts, 0, b""))
+            if status.getLen() == 0:
+                p = status.getPath()
+                if pattern.match(p.getName()):
+                    out.append((p.toString(), status.getModificationTime()))
+    return out
+
+
+def list_empty_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool = True) -> DataFrame:
+    """Zero-length files under ``root`` whose name matches ``glob``, in the binary-file schema.
+
+    Spark's file index drops zero-length files from scans, so they are found
+    by a listing of their own: an OS walk for local folders, the Hadoop
+    FileSystem API otherwise. Times are in milliseconds, as file systems report them.
+    """
+    import re
+
+    pattern = re.compile(glob_to_regex(glob))
+    qualified = qualify(spark, root)
+    if qualified.startswith("file:"):
+        found = _local_empty_files(local_os_path(qualified), pattern, recursive)
+    else:
+        found = _hadoop_empty_files(spark, root, pattern, recursive)
+    rows = [(p, dt.datetime.fromtimestamp(ms / 1000.0, tz=dt.timezone.utc), 0, b"") for p, ms in found]
     return spark.createDataFrame(rows, BINARY_FILE_SCHEMA)
 
 
@@ -106,3 +141,10 @@ def write_small_file(spark: SparkSession, path: str, data: bytes) -> None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
