@@ -135,10 +135,13 @@ def _sum_chunks(partials: DataFrame, size: int) -> np.ndarray:
 
     summed = partials.groupBy("chunk").agg(
         vector_to_array(Summarizer.sum(array_to_vector("vals"))).alias("vals"))
+    table = summed.toArrow()
     out = np.zeros(size, dtype=np.float64)
-    for row in summed.collect():
-        start = row["chunk"] * CHUNK
-        vals = np.asarray(row["vals"], dtype=np.float64)
+    chunks = table.column("chunk").to_numpy()
+    values = table.column("vals").combine_chunks()
+    for i, chunk in enumerate(chunks):
+        vals = values[i].values.to_numpy(zero_copy_only=False)
+        start = int(chunk) * CHUNK
         out[start:start + vals.size] = vals
     return out
 
