@@ -19,7 +19,7 @@ from pomona.operators import features as feat
 from pomona.operators import reduction as red
 from pomona.operators.inference import DenseRelu, batch_infer, broadcast_model, formula_matrix
 from pomona.operators.projections import class_centroids as centroids_of
-from pomona.session import scratch_path
+from pomona.session import ensure_checkpoint_dir, scratch_path
 from pomona.sources.files import write_small_file
 
 TINY_MODEL_OUTPUTS = 8
@@ -187,6 +187,7 @@ def global_index(df: DataFrame, order_col, name: str = "idx") -> DataFrame:
     checkpointed so that counts and ids come from the same partitioning.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     mask = (1 << 33) - 1
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())

@@ -148,3 +148,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _hadoop_fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def glob_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """Names of the entries of one folder matching ``glob`` (a short, bounded listing)."""
+    fs, hpath = _hadoop_fs(spark, folder.rstrip("/") + "/" + glob)
+    found = fs.globStatus(hpath)
+    return [] if found is None else [st.getPath().getName() for st in found]

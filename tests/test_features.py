@@ -109,3 +109,15 @@ def test_glob_translation():
     assert rx.match("report_1_2_20260101_000000 (1).csv")
     assert not rx.match("x/report_1.csv") and not rx.match("report_1.csv.part")
     assert re.match(P.glob_to_regex("*.{jpg,png}"), "a.png")
+
+
+def test_feature_store_compaction_keeps_results(spark, scratch):
+    s = FeatureStore(spark, scratch + "/store3")
+    s.merge(spark.createDataFrame([("a", "m", T0, [1.0]), ("b", "m", T0, [5.0])], SCHEMA), 0)
+    s.merge(spark.createDataFrame([("a", "m", T0 + dt.timedelta(1), [2.0])], SCHEMA), 1)
+    before = {r.path: list(r.features) for r in s.read().collect()}
+    assert s.compact() == 1
+    assert s._snapshot() == 1
+    assert {r.path: list(r.features) for r in s.read().collect()} == before
+    s.merge(spark.createDataFrame([("a", "m", T0 + dt.timedelta(1), [9.0]), ("b", "m", T0 + dt.timedelta(2), [6.0])], SCHEMA), 2)
+    assert {r.path: list(r.features) for r in s.read().collect()} == {"a": [2.0], "b": [6.0]}
