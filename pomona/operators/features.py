@@ -124,3 +124,21 @@ def images_missing_features(features: DataFrame, models: DataFrame, files: DataF
     have = usable_rows(features.select("path", "model", "features"), models, model).select("path")
     todo = image_rows(files.select("path", "modificationTime", "length"), glob).where(F.col("length") > 0)
     return todo.join(have, "path", "left_anti").select("path", "modificationTime", "length")
+
+
+def feature_coverage_by_class(features: DataFrame, models: DataFrame, files: DataFrame,
+                              glob: str = IMAGE_GLOB) -> DataFrame:
+    """Per model and class folder: image files, files with a usable vector of the model, and the share covered.
+
+    One row per (model, class) with at least one covered file; the NULL class
+    is the flat layout. Totals per class are an aggregate joined back.
+    """
+    from pomona.functions.paths import class_of
+
+    images = image_rows(files.select("path", "length"), glob).where(F.col("length") > 0) \
+        .select("path", class_of("path").alias("class"))
+    totals = images.groupBy("class").agg(F.count(F.lit(1)).alias("files"))
+    covered = usable_rows(features.select("path", "model", "features"), models).select("path", "model").distinct() \
+        .join(images, "path", "inner").groupBy("model", "class").agg(F.count(F.lit(1)).alias("covered"))
+    return covered.join(totals, covered["class"].eqNullSafe(totals["class"]), "inner").select(
+        "model", covered["class"], "files", "covered", (F.col("covered") / F.col("files")).alias("coverage"))

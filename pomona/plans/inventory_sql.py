@@ -97,7 +97,16 @@ SELECT model, dim::INTEGER AS dim, count(*) AS n, avg(v) AS mean,
   avg(CASE WHEN v = 0 THEN 1.0 ELSE 0.0 END) AS zero_fraction
 FROM e GROUP BY model, dim"""
 
+FEATURE_COVERAGE_SQL = f"""
+WITH i AS (SELECT path, {_CLASS} AS class FROM image_files WHERE {_JPG} AND length > 0),
+t AS (SELECT class, count(*) AS files FROM i GROUP BY class),
+c AS (SELECT u.model, i.class, count(*) AS covered
+      FROM (SELECT DISTINCT path, model FROM ({_USABLE})) u JOIN i USING (path) GROUP BY u.model, i.class)
+SELECT c.model, c.class, t.files, c.covered, c.covered / t.files AS coverage
+FROM c JOIN t ON c.class IS NOT DISTINCT FROM t.class"""
+
 INVENTORY_SQL = {
+    "feature_coverage_by_class": FEATURE_COVERAGE_SQL,
     "list_image_paths": IMAGE_PATHS_SQL,
     "label_from_path": PATH_LABELS_SQL,
     "distinct_classes": DISTINCT_CLASSES_SQL,

@@ -76,6 +76,10 @@ def cost_model_fit(spark: SparkSession, root: str) -> DataFrame:
     return runs.cost_model_fit(_metrics(spark, root))
 
 
+def run_outliers(spark: SparkSession, root: str, threshold: float = 2.0) -> DataFrame:
+    return runs.run_outliers(_metrics(spark, root), threshold)
+
+
 def approx_elapsed_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return runs.approx_elapsed_percentiles(_metrics(spark, root))
 

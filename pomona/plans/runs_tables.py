@@ -25,6 +25,33 @@ FROM t GROUP BY run
 """
 
 
+LATE_REPORT_UPLOADS_SQL = """
+WITH r AS (
+  SELECT path, modificationTime AS uploaded,
+         try_strptime(regexp_extract(string_split(path, '/')[-1], '[0-9]{8}_[0-9]{6}', 0), '%Y%m%d_%H%M%S') AS run_ts
+  FROM report_files WHERE regexp_matches(string_split(path, '/')[-1], '^report_.*\\.csv$')
+)
+SELECT path, run_ts, uploaded, (epoch_us(uploaded) - epoch_us(run_ts)) / 3600e6 AS lateness_hours
+FROM r WHERE run_ts IS NOT NULL AND (epoch_us(uploaded) - epoch_us(run_ts)) / 3600e6 > 24
+"""
+
+
+def late_uploads(report_files: DataFrame, hours: float = 24.0) -> DataFrame:
+    """Report files uploaded more than ``hours`` after the run start stamped in their name."""
+    from pomona.functions.paths import name_matches, stamp_from_name
+
+    rows = report_files.where(name_matches("path", "report_*.csv")).select(
+        "path", stamp_from_name("path").alias("run_ts"), F.col("modificationTime").alias("uploaded"))
+    lateness = (F.unix_micros("uploaded") - F.unix_micros("run_ts")) / 3600e6
+    return rows.where(F.col("run_ts").isNotNull()).select("path", "run_ts", "uploaded", lateness.alias("lateness_hours")) \
+        .where(F.col("lateness_hours") > hours)
+
+
+def late_report_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that reached the bucket more than a day after their run started: the lateness streams must allow."""
+    return late_uploads(table(spark, tables_dir, "report_files").select("path", "modificationTime"))
+
+
 def match_runs(report_paths: DataFrame, projection_paths: DataFrame) -> DataFrame:
     """Per run name: report and projection file counts and whether both exist."""
     reports = report_paths.select(run_key_of_report("path").alias("run"))

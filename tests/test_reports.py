@@ -106,3 +106,14 @@ def test_append_run_reports_is_idempotent(spark, report_root, scratch):
     assert back.select("path").distinct().count() == metrics.count()
     again = rsrc.read_run_reports(spark, table, "part-*")
     assert again.count() == metrics.count()
+
+
+def test_run_outliers_flags_far_runs(spark):
+    values = [10.0, 10.2, 9.9, 10.1, 10.0, 14.0]
+    df = spark.createDataFrame([(f"p{i}", 0, 16, 1, v, None, dt.datetime(2026, 1, 1 + i)) for i, v in enumerate(values)],
+                               "path string, idx bigint, nb_images int, nb_slaves int, elapsed double, nb_cores int, run_ts timestamp")
+    got = runs.run_outliers(df).collect()
+    mean, sd = np.mean(values), np.std(values, ddof=1)
+    assert [r.path for r in got] == ["p5"]
+    assert got[0].z == pytest.approx((14.0 - mean) / sd)
+    assert runs.run_outliers(df.where("elapsed < 11")).count() == 0
