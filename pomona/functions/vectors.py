@@ -66,3 +66,14 @@ def dot(column, weights: list[float]) -> Column:
         F.zip_with(_col(column), w, lambda a, b: a.cast("double") * b),
         F.lit(0.0), lambda acc, x: acc + x,
     )
+
+
+def expand_components(df, column: str, k: int, prefix: str = "F"):
+    """Split a k-vector column (array or MLlib vector) into ``F1..Fk``, numbered from 1; other columns kept."""
+    from pyspark.sql.types import ArrayType
+
+    c = F.col(column)
+    if not isinstance(df.schema[column].dataType, ArrayType):
+        c = to_array(c)
+    others = [x for x in df.columns if x != column]
+    return df.select(*others, *[F.get(c, i).alias(f"{prefix}{i + 1}") for i in range(k)])

@@ -91,3 +91,21 @@ def write_metrics_table(metrics: DataFrame, out: str) -> None:
 def list_report_files(spark: SparkSession, root: str, glob: str = REPORT_GLOB) -> DataFrame:
     """Report paths only, without reading their content."""
     return scan_binary_files(spark, root, glob).select("path")
+
+
+def write_run_report(spark: SparkSession, path: str, nb_images: int, nb_slaves: int, elapsed: float) -> None:
+    """Write one run's timing report as a single semicolon file with a leading 0-based index."""
+    from pomona.sources.files import write_small_file
+
+    text = f";nb_images;nb_slaves;elapsed\n0;{nb_images};{nb_slaves};{elapsed!r}\n"
+    write_small_file(spark, path, text.encode("utf-8"))
+
+
+def union_reports(*tables: DataFrame) -> DataFrame:
+    """UNION ALL of report tables by column name; columns missing from a table are NULL."""
+    if not tables:
+        raise ValueError("at least one table is needed")
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out

@@ -124,3 +124,9 @@ def test_tensor_and_normalisation(spark, image_root):
     n = np.asarray(norm["data_1/Tomato Cherry Red/r0_1.jpg"].tensor, np.float32).reshape(7, 3, 3)
     want = rgba[:, :, [2, 1, 0]].astype(np.float32) - np.asarray(means, np.float32)
     assert np.allclose(n, want, atol=1e-4)
+
+
+def test_decode_can_fail_on_bad_files(spark, image_root):
+    root, _ = image_root
+    with pytest.raises(Exception, match="cannot decode image"):
+        img.decode_images(img.read_images(spark, root), on_error="fail").count()

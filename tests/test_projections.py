@@ -93,3 +93,16 @@ def test_diagnostics_cosine_and_correlation(spark, proj_root):
     assert r.cosine == pytest.approx((1 * 2 + 4 * 5) / ((1 + 16) * (4 + 25)) ** 0.5)
     assert r.correlation == pytest.approx(1.0)
     assert d["pca_32_2_20260103_000000.csv"].layout == "vector"
+
+
+def test_generic_vector_split_and_union(spark):
+    from pomona.functions.vectors import expand_components as split
+    from pomona.sources.reports import union_reports
+
+    df = spark.createDataFrame([("a", [1.0, 2.0, 3.0]), ("b", [4.0])], "key string, v array<double>")
+    got = {r.key: (r.F1, r.F2) for r in split(df, "v", 2).collect()}
+    assert got == {"a": (1.0, 2.0), "b": (4.0, None)}
+    a = spark.createDataFrame([(16, 1, 2.0)], "nb_images int, nb_slaves int, elapsed double")
+    b = spark.createDataFrame([(16, 1, 2.0, 8)], "nb_images int, nb_slaves int, elapsed double, nb_cores int")
+    u = union_reports(a, b, a).collect()
+    assert len(u) == 3 and sorted(r.nb_cores is None for r in u) == [False, True, True]
