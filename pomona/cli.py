@@ -1,6 +1,6 @@
 """Command line for the whole image-reduction job.
 
-    python -m pomona.cli <root> <nb_images> <nb_slaves> --out <folder> --catalogue <tables folder>
+    spark-submit --py-files pomona.zip pomona/cli.py <root> <nb_images> <nb_slaves> --out <folder> --catalogue <tables folder>
         [--method pca|svd] [--model cnn_a_flat] [--k 2] [--glob '*.jpg']
 
 ``nb_images`` and ``nb_slaves`` label the outputs (``results_<n>_<s>_<stamp>``,
