@@ -96,3 +96,26 @@ def test_scaling_vectors_scales_scores(spark):
 def test_too_few_rows_give_no_axes(spark):
     x = cloud(n=1)
     assert red.pca_fit(frame(spark, x, 1), "v", 6, 2).k == 0
+
+
+def test_scores_on_embeddings_match_independent_values(spark):
+    """Scores of three rows of the 64-wide sf0.01 embeddings, computed independently with NumPy and DuckDB."""
+    import os
+
+    emb = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "embeddings.parquet"))
+    vecs = emb.select("vec_id", "embedding")
+    expected = {
+        0: ((-0.056718, -0.089873), (-0.052500, -0.078892)),
+        1: ((0.087888, -0.182341), (0.073990, -0.189812)),
+        2: ((-0.263072, 0.042400), (-0.236498, 0.085422)),
+    }
+    pca = red.pca_fit(vecs, "embedding", 64, 2)
+    svd = red.svd_fit(vecs, "embedding", 64, 2)
+    assert pca.values[0] == pytest.approx(0.027568, abs=1e-6) and pca.values[1] == pytest.approx(0.027221, abs=1e-6)
+    assert svd.values[0] == pytest.approx(13.816892, abs=1e-5) and svd.values[1] == pytest.approx(13.591149, abs=1e-5)
+    first = vecs.where("vec_id < 3")
+    got_pca = {r.vec_id: (r.F1, r.F2) for r in red.project_scores(first, "embedding", pca, keep=["vec_id"]).collect()}
+    got_svd = {r.vec_id: (r.F1, r.F2) for r in red.project_scores(first, "embedding", svd, keep=["vec_id"]).collect()}
+    for vid, (p, s) in expected.items():
+        assert got_pca[vid] == pytest.approx(p, abs=1e-6)
+        assert got_svd[vid] == pytest.approx(s, abs=1e-6)
