@@ -59,15 +59,6 @@ def is_usable(features, dim) -> Column:
     return f.isNotNull() & (F.size(f) == _col(dim)) & all_finite(f)
 
 
-def dot(column, weights: list[float]) -> Column:
-    """Dot product of an array column with a constant vector, in double."""
-    w = F.lit([float(x) for x in weights])
-    return F.aggregate(
-        F.zip_with(_col(column), w, lambda a, b: a.cast("double") * b),
-        F.lit(0.0), lambda acc, x: acc + x,
-    )
-
-
 def expand_components(df, column: str, k: int, prefix: str = "F"):
     """Split a k-vector column (array or MLlib vector) into ``F1..Fk``, numbered from 1; other columns kept."""
     from pyspark.sql.types import ArrayType

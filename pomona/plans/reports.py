@@ -9,14 +9,12 @@ checkpoint folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pomona.operators import projections as proj
 from pomona.operators import runs
 from pomona.session import scratch_path
 from pomona.sources import projections as psrc
 from pomona.sources import reports as rsrc
-from pomona.sources.files import read_text_files
 
 
 def collect_run_reports(spark: SparkSession, root: str, out: str | None = None,
@@ -86,17 +84,11 @@ def approx_elapsed_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def runs_with_outputs(spark: SparkSession, report_root: str, projection_root: str) -> DataFrame:
     """Each run found by name in either folder, with its report and projection file counts."""
-    from pomona.functions.paths import run_key_of_projection, run_key_of_report
+    from pomona.plans.runs_tables import match_runs
     from pomona.sources.files import list_paths, scan_binary_files
 
-    reports = list_paths(scan_binary_files(spark, report_root, "*")).select(run_key_of_report("path").alias("run"))
-    projections = list_paths(scan_binary_files(spark, projection_root, "*")).select(
-        run_key_of_projection("path").alias("run"))
-    tagged = reports.where(F.col("run").isNotNull()).select("run", F.lit(1).alias("r"), F.lit(0).alias("p")) \
-        .unionByName(projections.where(F.col("run").isNotNull()).select("run", F.lit(0).alias("r"), F.lit(1).alias("p")))
-    return tagged.groupBy("run").agg(
-        F.sum("r").cast("bigint").alias("report_files"), F.sum("p").cast("bigint").alias("projection_files")
-    ).withColumn("has_both", (F.col("report_files") > 0) & (F.col("projection_files") > 0))
+    return match_runs(list_paths(scan_binary_files(spark, report_root, "*")),
+                      list_paths(scan_binary_files(spark, projection_root, "*")))
 
 
 def _projection(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -147,7 +139,3 @@ def repeat_run_agreement(spark: SparkSession, root: str) -> DataFrame:
 def attach_paths(spark: SparkSession, projection_root: str, files: DataFrame) -> DataFrame:
     """Projection rows joined by path to a bucket listing (``files``: path, length, modificationTime)."""
     return proj.attach_paths(_projection(spark, projection_root), files)
-
-
-def projection_texts(spark: SparkSession, root: str) -> DataFrame:
-    return read_text_files(spark, root, psrc.PROJECTION_GLOB)

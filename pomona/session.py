@@ -62,10 +62,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
 def local_os_path(path: str) -> str:
     """The operating-system path of a ``file:`` URI or plain path."""
     if path.startswith("file://"):
@@ -75,10 +71,6 @@ def local_os_path(path: str) -> str:
     return path
 
 
-def makedirs_local(path: str) -> None:
-    os.makedirs(local_os_path(path), exist_ok=True)
-
-
 def ship_package(spark: SparkSession, archive: str) -> str:
     """Zip the ``pomona`` package to ``archive`` (a driver path) and add it to every executor.
 
