@@ -126,15 +126,18 @@ _PARTIAL_SCHEMA = T.StructType([
 def _sum_chunks(partials: DataFrame, size: int) -> np.ndarray:
     """Element-wise sum of chunked partial results across tasks, reassembled on the driver.
 
-    Chunks are summed per chunk number by MLlib's ``Summarizer`` (a JVM
-    aggregate with map-side combining), so reducers never run Python.
+    Each chunk number is one group: a reducer adds that chunk's partials (one
+    per task) in an Arrow batch, so memory per group stays at one task count
+    of fixed-size chunks. The summed chunks come back through Arrow.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
 
-    summed = partials.groupBy("chunk").agg(
-        vector_to_array(Summarizer.sum(array_to_vector("vals"))).alias("vals"))
-    table = summed.toArrow()
+    def add(pdf):
+        import pandas as pd
+
+        total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
+        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "vals": [total]})
+
+    table = partials.groupBy("chunk").applyInPandas(add, schema=_PARTIAL_SCHEMA).toArrow()
     out = np.zeros(size, dtype=np.float64)
     chunks = table.column("chunk").to_numpy()
     values = table.column("vals").combine_chunks()
