@@ -222,4 +222,7 @@ def class_centroids(spark: SparkSession, tables_dir: str, model: str = "cnn_b_po
     """Mean first-plane position of each class, from the PCA scores of ``model``."""
     fit = fit_model(spark, tables_dir, model, "pca", 2)
     scores = red.project_scores(fit.kept.select("path", "features"), "features", fit.basis, keep=["path"])
-    return centroids_of(scores)
+    ensure_checkpoint_dir(spark)
+    result = centroids_of(scores).checkpoint(eager=True)
+    fit.release()
+    return result
