@@ -1,0 +1 @@
+"""DataFrame operators: runs, projections, inventory, feature store, images, inference, reduction."""

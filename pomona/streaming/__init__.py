@@ -1,0 +1 @@
+"""Structured Streaming jobs over files that keep arriving."""

@@ -130,3 +130,33 @@ def test_decode_can_fail_on_bad_files(spark, image_root):
     root, _ = image_root
     with pytest.raises(Exception, match="cannot decode image"):
         img.decode_images(img.read_images(spark, root), on_error="fail").count()
+
+
+def jvm_image(spark, path: str, fmt: str, px: np.ndarray) -> None:
+    """Write an RGB array with the JVM's ImageIO encoder (JPEG is lossy, GIF is palette-based)."""
+    jvm = spark.sparkContext._jvm
+    h, w, _ = px.shape
+    image = jvm.java.awt.image.BufferedImage(w, h, 1)
+    for y in range(h):
+        for x in range(w):
+            r, g, b = (int(v) for v in px[y, x])
+            image.setRGB(x, y, (r << 16) | (g << 8) | b)
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    assert jvm.javax.imageio.ImageIO.write(image, fmt, jvm.java.io.File(path))
+
+
+def test_jpeg_and_gif_decode(spark, scratch):
+    px = np.zeros((8, 12, 3), np.uint8)
+    px[:, :6] = (200, 40, 30)
+    px[:, 6:] = (20, 60, 220)
+    jvm_image(spark, f"{scratch}/imgs/a/r0_1.jpg", "jpg", px)
+    jvm_image(spark, f"{scratch}/imgs/a/r0_2.jpg", "gif", px)
+    got = {r.path.rsplit("/", 1)[-1]: r for r in img.decode_images(img.read_images(spark, scratch + "/imgs")).collect()}
+    assert set(got) == {"r0_1.jpg", "r0_2.jpg"}
+    for name, tol in (("r0_1.jpg", 40), ("r0_2.jpg", 0)):
+        r = got[name]
+        assert (r.height, r.width, r.mode) == (8, 12, "RGB")
+        data = np.frombuffer(r.data, np.uint8).reshape(8, 12, 3).astype(int)
+        assert np.abs(data[:, 1:4] - px[:, 1:4]).max() <= tol and np.abs(data[:, 8:11] - px[:, 8:11]).max() <= tol
