@@ -119,3 +119,29 @@ def test_scores_on_embeddings_match_independent_values(spark):
     for vid, (p, s) in expected.items():
         assert got_pca[vid] == pytest.approx(p, abs=1e-6)
         assert got_svd[vid] == pytest.approx(s, abs=1e-6)
+
+
+def test_wide_cloud_uses_no_square_matrix(spark):
+    rng = np.random.default_rng(21)
+    d = 100_352
+    basis_rows = rng.standard_normal((3, d))
+    coef = rng.standard_normal((12, 3)) * np.array([9.0, 4.0, 1.0])
+    x = 50.0 + coef @ basis_rows
+    df = spark.createDataFrame([(i, x[i].astype(np.float32).tolist()) for i in range(12)], "k int, v array<float>")
+    x = np.stack([np.asarray(r.v, np.float32).astype(float) for r in df.orderBy("k").collect()])
+    fit = red.pca_fit(df, "v", d, 2)
+    centred = x - x.mean(axis=0)
+    _, _, vt = np.linalg.svd(centred, full_matrices=False)
+    want = red.sign_fix(vt[:2].T)
+    assert np.allclose(np.abs(np.sum(fit.axes * want, axis=0)), 1.0, atol=1e-8)
+    svd = red.svd_fit(df, "v", d, 2)
+    _, _, ut = np.linalg.svd(x, full_matrices=False)
+    assert np.allclose(np.abs(np.sum(svd.axes * red.sign_fix(ut[:2].T), axis=0)), 1.0, atol=1e-8)
+
+
+def test_empty_and_constant_inputs(spark):
+    empty = spark.createDataFrame([], "key string, v array<double>")
+    assert red.pca_fit(empty, "v", 4, 2).k == 0 and red.svd_fit(empty, "v", 4, 2).k == 0
+    const = frame(spark, np.ones((5, 4)) * 3.0)
+    fit = red.pca_fit(const, "v", 4, 2)
+    assert np.allclose(fit.values, 0.0) and fit.axes.shape == (4, 2)
