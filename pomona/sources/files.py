@@ -143,13 +143,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created earlier in the same run."""
-    fs, hpath = _hadoop_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def glob_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """Names of the entries of one folder matching ``glob`` (a short, bounded listing)."""
     fs, hpath = _hadoop_fs(spark, folder.rstrip("/") + "/" + glob)
