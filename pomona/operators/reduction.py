@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 EXACT_MAX_DIM = 4096
 CHUNK = 1 << 16
-OVERSAMPLE = 8
+OVERSAMPLE = 16
 
 
 @dataclass
@@ -266,7 +266,7 @@ def subspace_iteration(df: DataFrame, column: str, dim: int, k: int, centred: bo
         ritz_vals, ritz_vecs = vals[order], q @ vecs[:, order]
         top = ritz_vals[:k]
         q, _ = np.linalg.qr(y @ vecs[:, order])
-        if prev is not None and passes >= min_passes and np.all(np.abs(top - prev) <= tol * max(abs(top[0]), 1e-300)):
+        if prev is not None and passes >= min_passes and np.all(np.abs(top - prev) <= tol * np.maximum(np.abs(top), 1e-300)):
             break
         prev = top
     if ritz_vals is None:
