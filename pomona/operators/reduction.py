@@ -19,6 +19,7 @@ than one pass is needed.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -86,30 +87,24 @@ ARROW_BATCH_BYTES = 64 << 20
 _BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-class bounded_arrow_batches:
+@contextmanager
+def bounded_arrow_batches(spark: SparkSession, dim: int):
     """Cap Arrow batches sent to Python at about 64 MB of vectors while a fit runs.
 
     Wide rows (100,352 floats) would otherwise make Spark's default batch of
-    10,000 rows several gigabytes.
+    10,000 rows several gigabytes. The previous setting is restored on exit.
     """
-
-    def __init__(self, spark: SparkSession, dim: int):
-        self.spark = spark
-        self.rows = max(1, min(10000, ARROW_BATCH_BYTES // (8 * max(dim, 1))))
-        self.old = None
-
-    def __enter__(self):
-        self.old = self.spark.conf.get(_BATCH_KEY, None)
-        current = int(self.old) if self.old else 10000
-        self.spark.conf.set(_BATCH_KEY, str(min(current, self.rows)))
-        return self
-
-    def __exit__(self, *exc):
-        if self.old is None:
-            self.spark.conf.unset(_BATCH_KEY)
+    rows = max(1, min(10000, ARROW_BATCH_BYTES // (8 * max(dim, 1))))
+    old = spark.conf.get(_BATCH_KEY, None)
+    current = int(old) if old else 10000
+    spark.conf.set(_BATCH_KEY, str(min(current, rows)))
+    try:
+        yield rows
+    finally:
+        if old is None:
+            spark.conf.unset(_BATCH_KEY)
         else:
-            self.spark.conf.set(_BATCH_KEY, self.old)
-        return False
+            spark.conf.set(_BATCH_KEY, old)
 
 
 def _chunk_rows(flat: np.ndarray):
