@@ -53,6 +53,7 @@ def test_featurize_folder_is_incremental(spark, folder, scratch):
     pipelines.featurize_folder(spark, folder, FLAT, out)
     second = spark.read.parquet(res.features)
     assert second.count() == 15 and second.select("path").distinct().count() == 15
+    assert spark.read.parquet(res.quarantine).count() == 2
 
 
 @pytest.mark.parametrize("method", ["pca", "svd"])
