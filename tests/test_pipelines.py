@@ -107,3 +107,27 @@ def test_global_index_is_dense_rank(spark):
     got = {r.path: r.idx for r in global_index(df, "path").collect()}
     assert got == {f"p{i:04d}": i for i in range(997)}
     assert red.sign_fix(np.array([[-1.0], [1.0]]))[0, 0] == 1.0
+
+
+def test_backfill_refreshes_missing_and_stale_once(spark, folder, scratch):
+    from pomona.sources.files import scan_binary_files
+
+    files = scan_binary_files(spark, folder, "*.jpg").select("path", "modificationTime", "length").persist()
+    listing = {r.path: r for r in files.collect()}
+    models = spark.createDataFrame([("tiny_pool", 8)], "model string, dim int")
+    apple, pear = (p for p in listing if p.endswith("d/apple/r0_1.jpg") or p.endswith("d/c1/r1_1.jpg"))
+    old = spark.createDataFrame([
+        (apple, "tiny_pool", listing[apple].modificationTime + dt.timedelta(days=1), [1.0] * 8),
+        (pear, "tiny_pool", listing[pear].modificationTime - dt.timedelta(days=1), [2.0] * 8),
+    ], "path string, model string, extracted_at timestamp, features array<float>")
+    when = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    out = scratch + "/backfill"
+    merged = {r.path: r for r in pipelines.backfill_features(spark, folder, old, models, files, POOL, out, when).collect()}
+    decodable = {p for p, r in listing.items() if r.length > 0 and not p.endswith("r0_2.jpg")}
+    assert set(merged) == decodable
+    assert list(merged[apple].features) == [1.0] * 8
+    assert merged[pear].extracted_at.replace(tzinfo=None) == when.replace(tzinfo=None)
+    again = pipelines.backfill_features(spark, folder, old, models, files, POOL, out, when)
+    assert again.count() == len(decodable)
+    assert spark.read.parquet(out + "/new").count() == len(decodable) - 1
+    assert spark.read.parquet(out + "/quarantine").count() == 1
