@@ -89,6 +89,8 @@ def test_stream_ingest_equals_batch(spark, folder, scratch):
     batch = pipelines.featurize_folder(spark, folder, FLAT, scratch + "/batch")
     expected = features_by_rel(spark.read.parquet(batch.features))
     assert set(streamed) == set(expected) and "d/apple/r0_late.jpg" in streamed
+    bad = sorted((r.path.split("/bucket/", 1)[1], r.reason) for r in sj.read_ingest_quarantine(spark, run.out).collect())
+    assert bad == [("d/pear/r0_2.jpg", "undecodable"), ("d/pear/r0_3.jpg", "empty")]
     for k, v in expected.items():
         assert np.array_equal(streamed[k], v)
 
