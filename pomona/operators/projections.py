@@ -53,10 +53,11 @@ def plane_bounds(projection: DataFrame, xlim=None, ylim=None) -> DataFrame:
     )
 
 
-def factor_plane_points(parsed: DataFrame, axis_ranks: list[tuple[int, int]]) -> DataFrame:
+def factor_plane_points(parsed: DataFrame, axis_ranks: list[tuple[int, int]], text: str | None = None) -> DataFrame:
     """Points on each requested 0-based axis pair (d1, d2); pairs with d2 >= n_comp are skipped.
 
     ``parsed`` carries ``components`` (all of a file's components) and ``n_comp``.
+    ``text`` names an optional column carried along as each point's annotation.
     """
     planes = F.array(*[
         F.struct(F.lit(d1).alias("x_axis"), F.lit(d2).alias("y_axis"),
@@ -64,7 +65,8 @@ def factor_plane_points(parsed: DataFrame, axis_ranks: list[tuple[int, int]]) ->
         for d1, d2 in axis_ranks
     ])
     kept = F.filter(planes, lambda p: p["y_axis"] < F.col("n_comp"))
-    return with_labels(parsed).select("file", "idx", F.inline(kept), "label")
+    extra = [F.col(text).alias("text")] if text else []
+    return with_labels(parsed).select("file", "idx", F.inline(kept), "label", *extra)
 
 
 def analyze_projection_files(projection: DataFrame) -> DataFrame:

@@ -83,6 +83,9 @@ def test_factor_planes_skip_missing_axes(spark, proj_root):
         per_file.setdefault(r.file.rsplit("/", 1)[-1], set()).add((r.x_axis, r.y_axis))
     assert per_file["pca_16_1_20260102_000000.csv"] == {(0, 1), (1, 2)}
     assert per_file["pca_16_1_20260101_000000.csv"] == {(0, 1)}
+    annotated = proj.factor_plane_points(psrc.read_projection_files(spark, proj_root), [(0, 1)], text="image_path")
+    assert all(r.text == r2.image_path for r, r2 in [(annotated.where("idx = 0").orderBy("file").first(),
+                                                      psrc.read_projection_csv(spark, proj_root).where("idx = 0").orderBy("file").first())])
 
 
 def test_diagnostics_cosine_and_correlation(spark, proj_root):
