@@ -25,6 +25,7 @@ MIN_DIFFERENT = 0.5
 """Share of a line's documents that must differ around it; below, they are copies of each other, not boilerplate."""
 MAX_REMOVED = 0.5
 """Share of a document's characters that may be removed before it counts as depleted."""
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 BROADCAST_LINES = 200_000
 """Shared lines are sent to every executor up to this number, and joined by a shuffle beyond."""
 
@@ -64,7 +65,9 @@ def measured(docs: DataFrame) -> DataFrame:
         F.filter(s, lambda x, k: same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1))), lambda x: x["i"]
     ))).drop("__sorted")
     covered = F.transform(p, lambda at, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - at, F.lit(3))))
-    return out.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long"))).drop("__places")
+    out = out.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long")))
+    # Filters on the measures stop at this one-row generator; below it, Spark would put all steps into one expression and repeat them per word.
+    return out.select(*docs.columns, F.explode(F.array(F.struct(*MEASURES))).alias("__measures")).select(*docs.columns, "__measures.*")
 
 
 def shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_different: float = MIN_DIFFERENT) -> DataFrame:
