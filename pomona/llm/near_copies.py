@@ -33,7 +33,18 @@ MANTISSA = 10
 STAR_ROUNDS = 3
 """Rounds that compare each node with one node of its band, before the rest is compared one by one."""
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("registers", pa.binary())])
+SMALL_SET = 200
+"""Sets below this size leave too few different registers to judge by their lowest bits."""
+
+
+def _most_different(percent: int) -> int:
+    """Of 128 lowest bits, how many may differ at this similarity, with six standard deviations to spare."""
+    p = (1 - percent / 100) / 2
+    return int(128 * p + 6 * (128 * p * (1 - p)) ** 0.5)
+
+
+_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("low_a", pa.int64()), ("low_b", pa.int64()), ("registers", pa.binary())])
+_SETS_DDL = "doc_id long, n long, set_a long, set_b long, low_a long, low_b long, registers binary"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -75,8 +86,10 @@ def _described(words: int):
             for i, j, hashes, starts in shingle_sets(b["text"], words):
                 sums = [np.r_[np.uint64(0), np.cumsum(x)] for x in (hashes, mix(hashes))]
                 a, c = (s[starts[1:]] - s[starts[:-1]] for s in sums)
-                registers = [r.tobytes() for r in _registers(hashes, starts)]
-                yield batch({"doc_id": ids.slice(i, j - i), "n": np.diff(starts), "set_a": a.view(np.int64), "set_b": c.view(np.int64), "registers": registers}, _SETS)
+                found = _registers(hashes, starts)
+                registers = [r.tobytes() for r in found]
+                low = np.packbits((found[:, :128] & 1).astype(bool), axis=1).view(np.int64)
+                yield batch({"doc_id": ids.slice(i, j - i), "n": np.diff(starts), "set_a": a.view(np.int64), "set_b": c.view(np.int64), "low_a": low[:, 0].copy(), "low_b": low[:, 1].copy(), "registers": registers}, _SETS)
 
     return run
 
@@ -144,7 +157,7 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
     involved = members.select("node").distinct()
     texts = docs.join(involved, docs["doc_id"] == involved["node"], "left_semi").dropDuplicates(["doc_id"])
     sets = saved(texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_full_sets(words), "node long, shingles binary"))
-    signs = saved(nodes.join(involved, "node", "left_semi").select("node", "n", "registers"))
+    signs = saved(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", "registers"))
     tested, links, turn = None, None, 0
     while True:
         # Components so far; a band whose nodes are all in one has nothing more to tell.
@@ -159,13 +172,24 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
         if turn < STAR_ROUNDS:
             pairs = where.join(spread.select("band", "pivot"), "band").where("part <> pivot.part").select(F.col("node").alias("x"), F.col("pivot.node").alias("y"))
         else:
-            open_bands = saved(where.join(spread.select("band"), "band", "left_semi"))
-            other = open_bands.select("band", F.col("node").alias("y"), F.col("part").alias("other"))
-            pairs = open_bands.join(other, "band").where("part < other").select(F.col("node").alias("x"), "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+            # What a pair can share at most, by size and by the lowest bit of 128 registers, is part of the join.
+            open_bands = where.join(spread.select("band"), "band", "left_semi").join(signs.drop("registers"), "node")
+            open_bands = saved(open_bands)
+            x, y = (F.struct("node", "part", "n", "low_a", "low_b") for _ in range(2))
+            differ = F.bit_count(F.col("x.low_a").bitwiseXOR(F.col("y.low_a"))) + F.bit_count(F.col("x.low_b").bitwiseXOR(F.col("y.low_b")))
+            smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+            may = (F.col("x.part") < F.col("y.part")) & (100 * smaller >= percent * larger) & ((smaller < SMALL_SET) | (differ <= _most_different(percent)))
+            left, right = open_bands.select("band", x.alias("x")), open_bands.select(F.col("band").alias("other"), y.alias("y"))
+            pairs = left.join(right, (F.col("band") == F.col("other")) & may).select(F.col("x.node").alias("x"), F.col("y.node").alias("y"))
+        pairs = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("x").alias("bands"), F.first("x").alias("x"))
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        sides = pairs.join(signs.toDF("a", "na", "ra"), "a").join(signs.toDF("b", "nb", "rb"), "b")
+        if turn < STAR_ROUNDS:
+            # One comparison per node and round, with the node it shares most bands with.
+            pairs = pairs.groupBy("x").agg(F.max_by(F.struct("a", "b"), "bands").alias("p")).select("p.*").distinct()
+        else:
+            pairs = pairs.select("a", "b")
+        sides = pairs.join(signs.select("node", "n", "registers").toDF("a", "na", "ra"), "a").join(signs.select("node", "n", "registers").toDF("b", "nb", "rb"), "b")
         likely = sides.mapInArrow(_likely(percent), "a long, b long")
         checked = likely.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b").mapInArrow(_confirmed(percent), "a long, b long, ok boolean")
         checked = saved(checked)
@@ -186,9 +210,9 @@ def grouped(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     is kept.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text")
-    described = saved(docs.mapInArrow(_described(words), "doc_id long, n long, set_a long, set_b long, registers binary"))
+    described = saved(docs.mapInArrow(_described(words), _SETS_DDL))
     same = ["n", "set_a", "set_b"]
-    nodes = saved(described.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "registers"), "doc_id").alias("d")).select(*same, F.col("d.doc_id").alias("node"), "d.registers"))
+    nodes = saved(described.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "low_a", "low_b", "registers"), "doc_id").alias("d")).select(*same, F.col("d.doc_id").alias("node"), "d.low_a", "d.low_b", "d.registers"))
     found = components(_links(docs, nodes, words, percent))
     classes = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     out = described.drop("registers").join(classes, same, "left")
