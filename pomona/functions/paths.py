@@ -115,8 +115,8 @@ def name_matches(path, glob: str) -> Column:
 
 
 def run_stamp(ts) -> Column:
-    """Run start time as ``YYYYMMDD_HHMMSS`` in the session time zone (UTC)."""
-    return F.date_format(_col(ts), RUN_STAMP_FORMAT)
+    """Run start time as ``YYYYMMDD_HHMMSS`` in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), RUN_STAMP_FORMAT)
 
 
 def run_name(kind: str, nb_images, nb_slaves, ts, suffix: str = "") -> Column:
@@ -133,7 +133,7 @@ def run_name(kind: str, nb_images, nb_slaves, ts, suffix: str = "") -> Column:
 def stamp_from_name(path) -> Column:
     """The first ``YYYYMMDD_HHMMSS`` stamp in the file name, read as a UTC timestamp."""
     stamp = F.regexp_extract(file_name(path), RUN_STAMP_REGEX, 0)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit(RUN_STAMP_FORMAT)))
+    return F.when(stamp != "", F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit(RUN_STAMP_FORMAT + " Z")))
 
 
 def run_key_of_report(path) -> Column:

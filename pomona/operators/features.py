@@ -52,10 +52,10 @@ def usable_rows(features: DataFrame, models: DataFrame, model: str | None = None
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row with the greatest extracted_at (ties: greatest vector), as an aggregate.
 
-    ``max_by`` combines map-side, so a key with many extractions is reduced
+    ``max`` combines map-side, so a key with many extractions is reduced
     before the shuffle instead of being gathered into one task.
     """
-    best = F.max_by(F.struct("extracted_at", "features"), F.struct("extracted_at", "features"))
+    best = F.max(F.struct("extracted_at", "features"))
     return rows.groupBy(*keys).agg(best.alias("_best")).select(
         *keys, F.col("_best.extracted_at").alias("extracted_at"), F.col("_best.features").alias("features")
     )
@@ -130,8 +130,8 @@ def feature_coverage_by_class(features: DataFrame, models: DataFrame, files: Dat
                               glob: str = IMAGE_GLOB) -> DataFrame:
     """Per model and class folder: image files, files with a usable vector of the model, and the share covered.
 
-    One row per (model, class) with at least one covered file; the NULL class
-    is the flat layout. Totals per class are an aggregate joined back.
+    One row per model of the catalogue and class with image files, also where
+    none is covered; the NULL class is the flat layout.
     """
     from pomona.functions.paths import class_of
 
@@ -140,5 +140,8 @@ def feature_coverage_by_class(features: DataFrame, models: DataFrame, files: Dat
     totals = images.groupBy("class").agg(F.count(F.lit(1)).alias("files"))
     covered = usable_rows(features.select("path", "model", "features"), models).select("path", "model").distinct() \
         .join(images, "path", "inner").groupBy("model", "class").agg(F.count(F.lit(1)).alias("covered"))
-    return covered.join(totals, covered["class"].eqNullSafe(totals["class"]), "inner").select(
-        "model", covered["class"], "files", "covered", (F.col("covered") / F.col("files")).alias("coverage"))
+    names = sorted(r["model"] for r in models.select("model").distinct().collect())
+    every = totals.select("class", "files", F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("model"))
+    found = F.coalesce(covered["covered"], F.lit(0).cast("long"))
+    return every.join(covered, (every["model"] == covered["model"]) & every["class"].eqNullSafe(covered["class"]), "left").select(
+        every["model"], every["class"], "files", found.alias("covered"), (found / F.col("files")).alias("coverage"))

@@ -94,15 +94,14 @@ def projection_diagnostics(projection: DataFrame, layouts: DataFrame) -> DataFra
         F.sum(F.col("F1") * F.col("F2")).alias("sxy"),
         F.sum(F.col("F1") * F.col("F1")).alias("sxx"),
         F.sum(F.col("F2") * F.col("F2")).alias("syy"),
-        F.corr("F1", "F2").alias("corr"),
+        F.covar_samp("F1", "F2").alias("cov"),
         F.var_samp("F1").alias("v1"), F.var_samp("F2").alias("v2"),
     ).where(F.col("n_rows") >= 2)
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    corr_ok = F.col("corr").isNotNull() & ~F.isnan("corr")
     return stats.join(layouts, "file", "left").select(
         "file", "layout", "n_rows", "f1_mean", "f2_mean",
         F.when(denom != 0, F.col("sxy") / denom).alias("cosine"),
-        F.when(corr_ok, F.col("corr")).alias("correlation"),
+        F.try_divide("cov", F.sqrt(F.col("v1") * F.col("v2"))).alias("correlation"),
         (F.col("v1") > F.col("v2")).alias("f1_var_larger"),
     )
 

@@ -102,8 +102,8 @@ WITH i AS (SELECT path, {_CLASS} AS class FROM image_files WHERE {_JPG} AND leng
 t AS (SELECT class, count(*) AS files FROM i GROUP BY class),
 c AS (SELECT u.model, i.class, count(*) AS covered
       FROM (SELECT DISTINCT path, model FROM ({_USABLE})) u JOIN i USING (path) GROUP BY u.model, i.class)
-SELECT c.model, c.class, t.files, c.covered, c.covered / t.files AS coverage
-FROM c JOIN t ON c.class IS NOT DISTINCT FROM t.class"""
+SELECT m.model, t.class, t.files, coalesce(c.covered, 0) AS covered, coalesce(c.covered, 0) / t.files AS coverage
+FROM t CROSS JOIN feature_models m LEFT JOIN c ON c.model = m.model AND c.class IS NOT DISTINCT FROM t.class"""
 
 INVENTORY_SQL = {
     "feature_coverage_by_class": FEATURE_COVERAGE_SQL,

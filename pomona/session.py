@@ -8,6 +8,7 @@ folder is created only when the setting is missing (local runs and tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,12 +45,18 @@ def local_session(cores: int = 8, app: str = "pomona", shuffle_partitions: int |
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset."""
+    """Return the shared checkpoint folder.
+
+    If none is set, a local session gets a temporary one. Executors on other
+    machines could not see such a folder, so elsewhere that is an error.
+    """
     current = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="pomona-ckpt-")
     spark.conf.set(_CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

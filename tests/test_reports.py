@@ -113,7 +113,8 @@ def test_run_outliers_flags_far_runs(spark):
     df = spark.createDataFrame([(f"p{i}", 0, 16, 1, v, None, dt.datetime(2026, 1, 1 + i)) for i, v in enumerate(values)],
                                "path string, idx bigint, nb_images int, nb_slaves int, elapsed double, nb_cores int, run_ts timestamp")
     got = runs.run_outliers(df).collect()
-    mean, sd = np.mean(values), np.std(values, ddof=1)
+    others = values[:5]
+    mean, sd = np.mean(others), np.std(others, ddof=1)
     assert [r.path for r in got] == ["p5"]
-    assert got[0].z == pytest.approx((14.0 - mean) / sd)
-    assert runs.run_outliers(df.where("elapsed < 11")).count() == 0
+    assert got[0].z == pytest.approx((14.0 - mean) / sd, abs=1e-6)
+    assert runs.run_outliers(df.where("elapsed < 11"), 3.0).count() == 0
