@@ -67,3 +67,20 @@ def runs_with_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs found by file name in the report or projection listings (content is not read)."""
     return match_runs(table(spark, tables_dir, "report_files").select("path"),
                       table(spark, tables_dir, "projection_files").select("path"))
+
+
+def union_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All run reports under one another, whatever columns each has: one table per distinct header line, matched by column name."""
+    from pomona.functions.paths import name_matches
+    from pomona.sources import reports as source
+
+    wanted = ["nb_images", "nb_slaves", "elapsed", "nb_cores"]
+    files = spark.read.parquet(f"{tables_dir}/report_files.parquet").where(name_matches("path", "report_*.csv")).select("path", "content")
+    headed = files.withColumn("header", F.get(source.text_lines(F.col("content")), F.lit(0)))
+    # A header counts by which of the four columns it names, so there are at most sixteen tables.
+    has = F.filter(F.array(*map(F.lit, wanted)), lambda c: F.array_contains(F.split("header", ";"), c))
+    headed = headed.withColumn("columns", has)
+    kinds = [r["columns"] for r in headed.select("columns").distinct().collect() if r["columns"]]
+    tables = [source.parse_run_reports(headed.where(F.col("columns") == F.array(*map(F.lit, k))).select("path", "content")).select(*k) for k in sorted(kinds)]
+    every = spark.createDataFrame([], "nb_images int, nb_slaves int, elapsed double, nb_cores int")
+    return source.union_reports(every, *tables)

@@ -52,3 +52,14 @@ def test_uncovered_classes_are_listed(spark):
     models = spark.createDataFrame([("m", 2)], "model string, dim int")
     none = spark.createDataFrame([], "path string, model string, extracted_at timestamp, features array<float>")
     assert [tuple(r) for r in features.feature_coverage_by_class(none, models, files).collect()] == [("m", "kiwi_1", 1, 0, 0.0)]
+
+
+def test_reports_with_different_columns_are_united(spark, scratch):
+    from pomona.plans.runs_tables import union_reports
+
+    files = [("s3a://b/report/report_16_1_20260105_120000.csv", ";nb_images;nb_slaves;elapsed\n0;16;1;2.5\n"),
+             ("s3a://b/report/report_16_2_20260105_120000.csv", ";nb_slaves;nb_images;elapsed;nb_cores\r\n0;2;16;1.5;8\r\n"),
+             ("s3a://b/report/report_16_3_20260105_120000.csv", ";nb_images;nb_slaves;elapsed\n"),
+             ("s3a://b/report/notes_1.txt", ";nb_images\n0;1\n")]
+    spark.createDataFrame(files, "path string, content string").write.parquet(scratch + "/t/report_files.parquet")
+    assert {tuple(r) for r in union_reports(spark, scratch + "/t").collect()} == {(16, 1, 2.5, None), (16, 2, 1.5, 8)}
