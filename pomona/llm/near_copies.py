@@ -8,6 +8,9 @@ threshold are compared on their full sets. Documents with the same set are one
 node. A band shared by many nodes is never expanded into all its pairs: each
 node is first compared with one node per band, which joins most of them into
 components, and only nodes still in different components are compared further.
+What a node shares with nobody bounds its similarity to all others: nodes with
+little of their own are the ones to compare with first, and pairs that cannot
+reach the threshold are never formed.
 
 Texts without a word have an empty set and link with nothing. Null counts as
 empty. Rows that repeat a doc_id have the component of that doc_id's rows
@@ -149,6 +152,20 @@ def _full_sets(words: int):
     return run
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per node and shingle."""
+    for b in batches:
+        sets = b["shingles"].to_pylist()
+        nodes = np.repeat(b["node"].to_numpy(), [len(x) // 8 for x in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.frombuffer(b"".join(sets), np.int64))], ["node", "shingle"])
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each node no other node has; nodes without any are left out."""
+    single = sets.mapInArrow(_shingles, "node long, shingle long").groupBy("shingle").agg(F.count("node").alias("nodes"), F.min("node").alias("node")).where("nodes = 1")
+    return single.groupBy("node").agg(F.count("shingle").alias("own"))
+
+
 def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame | None:
     """Confirmed links between nodes, enough to join all that reach each other."""
     members = nodes.select("node", "registers").mapInArrow(_banded, "node long, band long")
@@ -163,22 +180,26 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
         # Components so far; a band whose nodes are all in one has nothing more to tell.
         where = members.withColumn("part", F.col("node"))
         if links is not None:
-            found = components(links)
-            where = members.join(found, "node", "left").select("node", "band", F.coalesce("component", "node").alias("part"))
-        spread = where.groupBy("band").agg(
-            F.min("part").alias("low"), F.max("part").alias("high"),
-            F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(turn))).alias("pivot") if turn else F.min(F.struct("node", "part")).alias("pivot"),
-        ).where("low < high")
+            where = members.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+        if turn and "own" not in members.columns:
+            undecided = where.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+            where = saved(where.join(undecided.select("band"), "band", "left_semi"))
+            own = _own_shingles(sets.join(where.select("node").distinct(), "node", "left_semi"))
+            where = saved(where.join(own, "node", "left").fillna(0, ["own"]))
+            members = where.drop("part")
+        # Later rounds compare with the node that has the least of its own, among another half of the nodes each time.
+        order = F.struct(F.xxhash64("node", F.lit(turn)) % 2 == 0, "own", "node") if turn else F.col("node")
+        spread = where.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("node", "part"), order).alias("pivot")).where("low < high")
         if turn < STAR_ROUNDS:
             pairs = where.join(spread.select("band", "pivot"), "band").where("part <> pivot.part").select(F.col("node").alias("x"), F.col("pivot.node").alias("y"))
         else:
-            # What a pair can share at most, by size and by the lowest bit of 128 registers, is part of the join.
+            # What a pair can share at most, by size, own shingles and the lowest bit of 128 registers, is part of the join.
             open_bands = where.join(spread.select("band"), "band", "left_semi").join(signs.drop("registers"), "node")
             open_bands = saved(open_bands)
-            x, y = (F.struct("node", "part", "n", "low_a", "low_b") for _ in range(2))
+            x, y = (F.struct("node", "part", "n", "own", "low_a", "low_b") for _ in range(2))
             differ = F.bit_count(F.col("x.low_a").bitwiseXOR(F.col("y.low_a"))) + F.bit_count(F.col("x.low_b").bitwiseXOR(F.col("y.low_b")))
-            smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-            may = (F.col("x.part") < F.col("y.part")) & (100 * smaller >= percent * larger) & ((smaller < SMALL_SET) | (differ <= _most_different(percent)))
+            smaller, common = F.least("x.n", "y.n"), F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
+            may = (F.col("x.part") < F.col("y.part")) & (100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)) & ((smaller < SMALL_SET) | (differ <= _most_different(percent)))
             left, right = open_bands.select("band", x.alias("x")), open_bands.select(F.col("band").alias("other"), y.alias("y"))
             pairs = left.join(right, (F.col("band") == F.col("other")) & may).select(F.col("x.node").alias("x"), F.col("y.node").alias("y"))
         pairs = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("x").alias("bands"), F.first("x").alias("x"))
