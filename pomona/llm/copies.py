@@ -2,8 +2,9 @@
 
 Texts without white space are range-partitioned at sampled splitters and
 sorted, so that equal texts lie next to each other, and each row is compared in
-full with the one before. The sort also orders equal texts by length and
-doc_id, so a splitter may cut a group of copies: a group of any size spreads
+full with the one before. The sort key is the first 64 bytes and the SHA-256
+of all, so that sampled keys stay small however long the texts are. The sort
+also orders equal texts by length and doc_id, so a splitter may cut a group of copies: a group of any size spreads
 over several tasks, and only the groups at the two ends of each partition have
 to be matched with those of other partitions.
 
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 from pomona.llm.rows import batch, saved
 
 SPACES = b" \t\n\x0b\x0c\r"
+HEAD = 64
 
-_NORMAL = pa.schema([("doc_id", pa.int64()), ("neg_points", pa.int64()), ("text_hash", pa.int64()), ("content", pa.binary())])
+_NORMAL = pa.schema([("doc_id", pa.int64()), ("neg_points", pa.int64()), ("text_hash", pa.int64()), ("head", pa.binary()), ("digest", pa.binary()), ("content", pa.binary())])
 _GROUPED = pa.schema([
     ("doc_id", pa.int64()), ("keep_id", pa.int64()), ("keep_points", pa.int64()), ("group_size", pa.int64()),
     ("first", pa.bool_()), ("text_hash", pa.int64()), ("digest", pa.binary()), ("open_run", pa.int64()),
@@ -41,29 +43,29 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         texts = b["text"].fill_null("")
         content = [t.translate(None, SPACES) for t in texts.cast(pa.binary()).to_pylist()]
-        yield batch({"doc_id": b["doc_id"], "neg_points": -np.asarray(pc.utf8_length(texts), np.int64), "text_hash": b["text_hash"], "content": content}, _NORMAL)
+        yield batch({"doc_id": b["doc_id"], "neg_points": -np.asarray(pc.utf8_length(texts), np.int64), "text_hash": b["text_hash"], "head": [c[:HEAD] for c in content], "digest": [hashlib.sha256(c).digest() for c in content], "content": content}, _NORMAL)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the runs of equal neighbours. The first of a run is the one to keep; runs that may go on elsewhere are marked."""
-    partition, content, ids, points, kept_hash, first_run = TaskContext.get().partitionId(), None, [], 0, 0, True
+    partition, content, digest, ids, points, kept_hash, first_run = TaskContext.get().partitionId(), None, b"", [], 0, 0, True
 
     def done(last: bool) -> pa.RecordBatch:
         n = len(ids)
         return batch({
             "doc_id": ids, "keep_id": [ids[0]] * n, "keep_points": np.full(n, points), "group_size": np.full(n, n),
-            "first": np.arange(n) == 0, "text_hash": np.full(n, kept_hash), "digest": [hashlib.sha256(content).digest()] * n,
+            "first": np.arange(n) == 0, "text_hash": np.full(n, kept_hash), "digest": [digest] * n,
             "open_run": [2 * partition + last if first_run or last else None] * n,
         }, _GROUPED)
 
     for b in batches:
         out = []
-        for doc_id, neg, text_hash, text in zip(*(b[c].to_pylist() for c in _NORMAL.names)):
+        for doc_id, neg, text_hash, own_digest, text in zip(*(b[c].to_pylist() for c in ("doc_id", "neg_points", "text_hash", "digest", "content"))):
             if text != content:
                 if content is not None:
                     out.append(done(False))
                     first_run = False
-                content, ids, points, kept_hash = text, [], -neg, text_hash
+                content, digest, ids, points, kept_hash = text, own_digest, [], -neg, text_hash
             ids.append(doc_id)
         if out:
             yield from pa.Table.from_batches(out).combine_chunks().to_batches()
@@ -75,8 +77,8 @@ def _judged(docs: DataFrame) -> DataFrame:
     """Verdicts with ``text_hash``, which tells the row to keep from others of its doc_id."""
     spark = docs.sparkSession
     normal = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    normal = normal.mapInArrow(_normalised, "doc_id long, neg_points long, text_hash long, content binary")
-    order = ["content", "neg_points", "doc_id"]
+    normal = normal.mapInArrow(_normalised, "doc_id long, neg_points long, text_hash long, head binary, digest binary, content binary")
+    order = ["head", "digest", "neg_points", "doc_id"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = saved(normal.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_runs, _GROUPED_DDL))
     # At most two open runs per partition, one row each: small enough to send everywhere.
