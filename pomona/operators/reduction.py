@@ -19,17 +19,18 @@ than one pass is needed.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT_MAX_DIM = 4096
 CHUNK = 1 << 16
+LANES = 32
 OVERSAMPLE = 16
 
 
@@ -83,30 +84,6 @@ def arrow_matrix(arr: pa.Array, dim: int) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(arr), dim)
 
 
-ARROW_BATCH_BYTES = 64 << 20
-_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-@contextmanager
-def bounded_arrow_batches(spark: SparkSession, dim: int):
-    """Cap Arrow batches sent to Python at about 64 MB of vectors while a fit runs.
-
-    Wide rows (100,352 floats) would otherwise make Spark's default batch of
-    10,000 rows several gigabytes. The previous setting is restored on exit.
-    """
-    rows = max(1, min(10000, ARROW_BATCH_BYTES // (8 * max(dim, 1))))
-    old = spark.conf.get(_BATCH_KEY, None)
-    current = int(old) if old else 10000
-    spark.conf.set(_BATCH_KEY, str(min(current, rows)))
-    try:
-        yield rows
-    finally:
-        if old is None:
-            spark.conf.unset(_BATCH_KEY)
-        else:
-            spark.conf.set(_BATCH_KEY, old)
-
-
 def _chunk_rows(flat: np.ndarray):
     for c, start in enumerate(range(0, flat.size, CHUNK)):
         yield c, flat[start:start + CHUNK]
@@ -118,21 +95,27 @@ _PARTIAL_SCHEMA = T.StructType([
 ])
 
 
+def _add_chunks(batches):
+    """Element-wise sum per chunk number of the partial results that reach a task, added as they arrive."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, vals in zip(batch.column("chunk").to_pylist(), batch.column("vals")):
+            vals = vals.values.to_numpy(zero_copy_only=False)
+            sums[chunk] = sums[chunk] + vals if chunk in sums else vals.copy()
+    for chunk, total in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([total], pa.list_(pa.float64()))], names=["chunk", "vals"])
+
+
 def _sum_chunks(partials: DataFrame, size: int) -> np.ndarray:
     """Element-wise sum of chunked partial results across tasks, reassembled on the driver.
 
-    Each chunk number is one group: a reducer adds that chunk's partials (one
-    per task) in an Arrow batch, so memory per group stays at one task count
-    of fixed-size chunks. The summed chunks come back through Arrow.
+    Partials of one chunk are first added in several lanes, then the lanes are
+    added, so that no task reads the partials of every other task. A task holds
+    one sum per chunk, however many partials it adds. The summed chunks come
+    back through Arrow.
     """
-
-    def add(pdf):
-        import pandas as pd
-
-        total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "vals": [total]})
-
-    table = partials.groupBy("chunk").applyInPandas(add, schema=_PARTIAL_SCHEMA).toArrow()
+    lanes = partials.repartition("chunk", F.spark_partition_id() % LANES).mapInArrow(_add_chunks, _PARTIAL_SCHEMA)
+    table = lanes.repartition("chunk").mapInArrow(_add_chunks, _PARTIAL_SCHEMA).toArrow()
     out = np.zeros(size, dtype=np.float64)
     chunks = table.column("chunk").to_numpy()
     values = table.column("vals").combine_chunks()
@@ -143,17 +126,6 @@ def _sum_chunks(partials: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def fit_input(df: DataFrame) -> DataFrame:
-    """Merge input partitions down to the cluster's task slots without a shuffle.
-
-    Every task of a fitting pass emits one fixed-size partial result (d x d or
-    d x l numbers), so more tasks than slots only add shuffle volume.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    return df.coalesce(slots) if parts > slots else df
-
-
 def gram_statistics(df: DataFrame, column: str, dim: int) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, column sums, X'X) of the vectors in ``column`` over all rows, in one pass."""
     tri = np.triu_indices(dim)
@@ -179,9 +151,7 @@ def gram_statistics(df: DataFrame, column: str, dim: int) -> tuple[int, np.ndarr
             names=["chunk", "vals"],
         )
 
-    partials = fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA)
-    with bounded_arrow_batches(df.sparkSession, dim):
-        flat = _sum_chunks(partials, size)
+    flat = _sum_chunks(df.select(column).mapInArrow(partial, _PARTIAL_SCHEMA), size)
     n = int(round(flat[0]))
     s = flat[1:1 + dim]
     g = np.zeros((dim, dim))
@@ -196,16 +166,16 @@ def _top_eigen(m: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return values[order], sign_fix(vectors[:, order])
 
 
-def _times_basis(df: DataFrame, column: str, dim: int, q: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """(n, column sums, X'(XQ)) for a broadcast d x l basis Q, in one pass."""
+def _times_basis(df: DataFrame, column: str, dim: int, q: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """(n, sum of all squares, column sums, X'(XQ)) for a broadcast d x l basis Q, in one pass."""
     spark = df.sparkSession
     l = q.shape[1]
     bq = spark.sparkContext.broadcast(q)
-    size = 1 + dim + dim * l
+    size = 2 + dim + dim * l
 
     def partial(batches):
         basis = bq.value
-        n = 0
+        n, squares = 0, 0.0
         s = np.zeros(dim)
         y = np.zeros((dim, l))
         for batch in batches:
@@ -213,20 +183,20 @@ def _times_basis(df: DataFrame, column: str, dim: int, q: np.ndarray) -> tuple[i
                 continue
             x = arrow_matrix(batch.column(0), dim)
             n += x.shape[0]
+            squares += float(np.vdot(x, x))
             s += x.sum(axis=0)
             y += x.T @ (x @ basis)
         if n == 0:
             return
-        flat = np.concatenate([[float(n)], s, y.ravel()])
+        flat = np.concatenate([[float(n), squares], s, y.ravel()])
         chunks, vals = zip(*_chunk_rows(flat))
         yield pa.RecordBatch.from_arrays(
             [pa.array(chunks, pa.int32()), pa.array(list(vals), pa.list_(pa.float64()))], names=["chunk", "vals"]
         )
 
-    with bounded_arrow_batches(spark, dim):
-        flat = _sum_chunks(fit_input(df.select(column)).mapInArrow(partial, _PARTIAL_SCHEMA), size)
+    flat = _sum_chunks(df.select(column).mapInArrow(partial, _PARTIAL_SCHEMA), size)
     bq.unpersist()
-    return int(round(flat[0])), flat[1:1 + dim], flat[1 + dim:].reshape(dim, l)
+    return int(round(flat[0])), float(flat[1]), flat[2:2 + dim], flat[2 + dim:].reshape(dim, l)
 
 
 def subspace_iteration(df: DataFrame, column: str, dim: int, k: int, centred: bool,
@@ -236,23 +206,28 @@ def subspace_iteration(df: DataFrame, column: str, dim: int, k: int, centred: bo
 
     Each pass is one distributed product with a broadcast d x l basis; the
     driver only orthonormalises d x l matrices and solves l x l problems.
+    Raises an error if the values have not settled after ``max_passes``;
+    ``tol=0`` runs exactly that many passes and takes their result.
     """
     rng = np.random.default_rng(seed)
     l = min(dim, k + oversample)
     q, _ = np.linalg.qr(rng.standard_normal((dim, l)))
     prev = None
-    n, mean = 0, np.zeros(dim)
-    passes = 0
+    n, mean, total = 0, np.zeros(dim), None
+    passes, settled = 0, tol == 0
     ritz_vals, ritz_vecs = None, None
     while passes < max_passes:
-        n, s, y = _times_basis(df, column, dim, q)
+        n, squares, s, y = _times_basis(df, column, dim, q)
         passes += 1
-        if n == 0:
+        if n < (2 if centred else 1):
             break
         mean = s / n
+        # Changes below rounding errors of the sums do not count.
+        noise = 1e-13 * squares
+        total = squares
         if centred:
-            if n < 2:
-                break
+            noise /= n - 1
+            total = (squares - n * float(mean @ mean)) / (n - 1)
             y = (y - n * np.outer(mean, mean @ q)) / (n - 1)
         b = q.T @ y
         b = (b + b.T) / 2
@@ -261,13 +236,16 @@ def subspace_iteration(df: DataFrame, column: str, dim: int, k: int, centred: bo
         ritz_vals, ritz_vecs = vals[order], q @ vecs[:, order]
         top = ritz_vals[:k]
         q, _ = np.linalg.qr(y @ vecs[:, order])
-        if prev is not None and passes >= min_passes and np.all(np.abs(top - prev) <= tol * np.maximum(np.abs(top), 1e-300)):
+        if tol and prev is not None and passes >= min_passes and np.all(np.abs(top - prev) <= tol * np.abs(top) + noise):
+            settled = True
             break
         prev = top
     if ritz_vals is None:
         return Basis(np.zeros((dim, 0)), np.zeros(0), n, mean, None, centred, {"passes": passes})
+    if not settled:
+        raise RuntimeError(f"the first {k} axes have not settled after {max_passes} passes; raise max_passes, oversample or tol")
     axes = sign_fix(ritz_vecs[:, :k])
-    return Basis(axes, ritz_vals[:k], n, mean, None, centred, {"passes": passes})
+    return Basis(axes, ritz_vals[:k], n, mean, total, centred, {"passes": passes})
 
 
 def pca_fit(df: DataFrame, column: str, dim: int, k: int = 2) -> Basis:

@@ -145,3 +145,28 @@ def test_empty_and_constant_inputs(spark):
     const = frame(spark, np.ones((5, 4)) * 3.0)
     fit = red.pca_fit(const, "v", 4, 2)
     assert np.allclose(fit.values, 0.0) and fit.axes.shape == (4, 2)
+
+
+def test_exact_and_iterative_fits_fill_the_same_fields(spark):
+    x = np.random.default_rng(5).standard_normal((90, 12)) * np.array([9, 5, *[0.5] * 10]) + 3
+    df = frame(spark, x)
+    for centred, fit in ((True, red.pca_fit), (False, red.svd_fit)):
+        exact, iterative = fit(df, "v", 12, 2), red.subspace_iteration(df, "v", 12, 2, centred=centred, oversample=4)
+        assert np.allclose(exact.total_variance, iterative.total_variance)
+        assert np.allclose(exact.values, iterative.values)
+        assert np.allclose(exact.mean, iterative.mean)
+        ratios = [[row[4] for row in red.explained_variance_rows("m", b)] for b in (exact, iterative)]
+        assert np.allclose(*ratios)
+
+
+def test_unsettled_fit_raises(spark):
+    x = np.random.default_rng(6).standard_normal((60, 20))
+    with pytest.raises(RuntimeError, match="not settled"):
+        red.subspace_iteration(frame(spark, x), "v", 20, 2, centred=True, max_passes=2, oversample=0)
+
+
+def test_iterative_fit_of_one_line_settles(spark):
+    """The second axis has no variance, so its value is rounding error."""
+    x = np.outer(np.arange(1.0, 31), np.ones(8))
+    fit = red.subspace_iteration(frame(spark, x), "v", 8, 2, centred=True, oversample=2)
+    assert np.isclose(fit.values[0], fit.total_variance) and abs(fit.values[1]) < 1e-9
