@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,6 @@ def list_empty_files(spark: SparkSession, root: str, glob: str = "*", recursive:
     by a listing of their own: an OS walk for local folders, the Hadoop
     FileSystem API otherwise. Times are in milliseconds, as file systems report them.
     """
-    import re
-
     pattern = re.compile(glob_to_regex(glob))
     qualified = qualify(spark, root)
     if qualified.startswith("file:"):
@@ -114,6 +113,11 @@ def scan_binary_files(
     return files
 
 
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files at these paths, in the binary-file schema; characters that globs use are taken literally."""
+    return spark.read.format("binaryFile").load([re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths])
+
+
 def list_paths(files: DataFrame, glob: str | None = None) -> DataFrame:
     """Paths of a file listing, optionally only names matching ``glob``; never touches content."""
     out = files.select("path")

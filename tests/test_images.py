@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from pomona.operators import images as img
+from pomona.operators.inference import Preparation, broadcast_model
+from pomona.plans.pipelines import network_for
 from pomona.sources.files import scan_binary_files
+from pomona.streaming.jobs import StreamRun, ingest_images_stream, read_ingest_quarantine, read_ingested_features
 from tests.helpers import bmp_bytes, png_bytes, write_file
 
 RNG = np.random.default_rng(5)
@@ -160,3 +163,26 @@ def test_jpeg_and_gif_decode(spark, scratch):
         assert (r.height, r.width, r.mode) == (8, 12, "RGB")
         data = np.frombuffer(r.data, np.uint8).reshape(8, 12, 3).astype(int)
         assert np.abs(data[:, 1:4] - px[:, 1:4]).max() <= tol and np.abs(data[:, 8:11] - px[:, 8:11]).max() <= tol
+
+
+def test_cut_off_jpegs_are_quarantined_everywhere(spark, scratch):
+    """Cut files end in the middle of the coded pixels; a thumbnail or bytes after the end make no difference."""
+    jvm_image(spark, f"{scratch}/whole.jpg", "jpg", RNG.integers(0, 256, (40, 48, 3), dtype=np.uint8))
+    with open(f"{scratch}/whole.jpg", "rb") as f:
+        whole = f.read()
+    thumbnail = whole[:2] + b"\xff\xe1" + (len(whole) + 2).to_bytes(2, "big") + whole + whole[2:]
+    root = scratch + "/bucket"
+    good = {"a/whole.jpg": whole, "a/trailing.jpg": whole + b"\0\0more", "a/thumb.jpg": thumbnail, "a [1]/thumb_trailing.jpg": thumbnail + b"\0"}
+    bad = {"a/half.jpg": whole[: len(whole) // 2], "a [1]/most.jpg": whole[: len(whole) * 9 // 10], "a/thumb_cut.jpg": thumbnail[: len(thumbnail) * 9 // 10]}
+    for name, content in {**good, **bad}.items():
+        write_file(root, name, content)
+    images = img.read_images(spark, root)
+    assert {rel(r.path) for r in img.decode_images(images).collect()} == set(good)
+    found = {rel(r.path): r.reason for r in img.quarantine_bad_images(scan_binary_files(spark, root, "*.jpg"), images).collect()}
+    assert found == dict.fromkeys(bad, "truncated")
+
+    model = {"model": "tiny", "dim": 8, "input_height": 32, "input_width": 32, "output_shape": [8], "channel_order": "RGB", "channel_means": [0.0, 0.0, 0.0]}
+    run = StreamRun(scratch + "/ckpt", scratch + "/ingest")
+    ingest_images_stream(spark, root, broadcast_model(spark, network_for(model)), Preparation.from_row(model), 8, run)
+    assert {rel(r.path) for r in read_ingested_features(spark, run.out).collect()} == set(good)
+    assert {rel(r.path) for r in read_ingest_quarantine(spark, run.out).collect()} == set(bad)
