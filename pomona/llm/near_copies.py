@@ -1,10 +1,13 @@
-"""Near-duplicate documents: compressed MinHash registers propose links, full shingle sets confirm them.
+"""Near-duplicate documents: compressed MinHash registers or rare shingles propose links, full shingle sets confirm them.
 
 The distinct shingles of a text are dealt to 256 buckets by hash, and each
 bucket keeps its smallest hash as a leading-zero count and ten mantissa bits.
 Bands of six registers propose pairs; the share of equal registers, corrected
 for chance collisions, estimates their similarity; pairs that may reach the
-threshold are compared on their full sets. Documents with the same set are one
+threshold are compared on their full sets. Small sets leave most buckets empty,
+so their registers say little. They are bands of another kind, which lose no
+pair: in an order of all shingles, rare ones first, two sets that reach the
+threshold share one of their first few. Documents with the same set are one
 node. A band shared by many nodes is never expanded into all its pairs: each
 node is first compared with one node per band, which joins most of them into
 components, and only nodes still in different components are compared further.
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.components import components
@@ -37,7 +40,15 @@ STAR_ROUNDS = 3
 """Rounds that compare each node with one node of its band, before the rest is compared one by one."""
 
 SMALL_SET = 200
-"""Sets below this size leave too few different registers to judge by their lowest bits."""
+"""Pairs with a set below this size are found by their rarest shingles, as too few of their registers differ."""
+
+SAMPLE, COMMON = 100_000, 10
+"""Shingles that this many of the sampled small sets hold come last in the order. Any order gives the same links."""
+
+
+def _has_small_partners(n, percent: int):
+    """Whether a set of n shingles can reach the threshold with a small one; holds for all small sets."""
+    return n * percent < 100 * SMALL_SET
 
 
 def _most_different(percent: int) -> int:
@@ -46,8 +57,9 @@ def _most_different(percent: int) -> int:
     return int(128 * p + 6 * (128 * p * (1 - p)) ** 0.5)
 
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("low_a", pa.int64()), ("low_b", pa.int64()), ("registers", pa.binary())])
-_SETS_DDL = "doc_id long, n long, set_a long, set_b long, low_a long, low_b long, registers binary"
+_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("low_a", pa.int64()), ("low_b", pa.int64()), ("odd_a", pa.int64()), ("odd_b", pa.int64()), ("registers", pa.binary()), ("shingles", pa.binary())])
+_SETS_DDL = "doc_id long, n long, set_a long, set_b long, low_a long, low_b long, odd_a long, odd_b long, registers binary, shingles binary"
+_SIGNS = ["low_a", "low_b", "odd_a", "odd_b", "registers", "shingles"]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -82,7 +94,15 @@ def _registers(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.take_along_axis(out, following, axis=1)
 
 
-def _described(words: int):
+def _odd(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of 128 groups of shingles, whether a row has an odd number. Rows differ in at least as many shingles as bits."""
+    rows = len(starts) - 1
+    group = np.repeat(np.arange(rows), np.diff(starts)) * 128 + (hashes & np.uint64(127)).astype(np.int64)
+    odd = (np.bincount(group, minlength=rows * 128) & 1).astype(bool)
+    return np.packbits(odd.reshape(rows, 128), axis=1).view(np.int64)
+
+
+def _described(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids = b["doc_id"]
@@ -90,9 +110,12 @@ def _described(words: int):
                 sums = [np.r_[np.uint64(0), np.cumsum(x)] for x in (hashes, mix(hashes))]
                 a, c = (s[starts[1:]] - s[starts[:-1]] for s in sums)
                 found = _registers(hashes, starts)
-                registers = [r.tobytes() for r in found]
+                n = np.diff(starts)
+                registers = [r.tobytes() if k >= SMALL_SET else None for r, k in zip(found, n)]
+                shingles = [hashes[x:y].tobytes() if _has_small_partners(y - x, percent) else None for x, y in zip(starts[:-1], starts[1:])]
+                odd = _odd(hashes, starts)
                 low = np.packbits((found[:, :128] & 1).astype(bool), axis=1).view(np.int64)
-                yield batch({"doc_id": ids.slice(i, j - i), "n": np.diff(starts), "set_a": a.view(np.int64), "set_b": c.view(np.int64), "low_a": low[:, 0].copy(), "low_b": low[:, 1].copy(), "registers": registers}, _SETS)
+                yield batch({"doc_id": ids.slice(i, j - i), "n": n, "set_a": a.view(np.int64), "set_b": c.view(np.int64), "low_a": low[:, 0].copy(), "low_b": low[:, 1].copy(), "odd_a": odd[:, 0].copy(), "odd_b": odd[:, 1].copy(), "registers": registers, "shingles": shingles}, _SETS)
 
     return run
 
@@ -110,19 +133,51 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch({"node": np.repeat(b["node"].to_numpy(), BANDS), "band": keys.ravel().view(np.int64)}, _MEMBERS)
 
 
+def _rarest(common: np.ndarray, counts: np.ndarray, percent: int):
+    """The first shingles of each set, as many as it takes to share one with every set that reaches the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sets = b["shingles"].to_pylist()
+            n = np.array([len(x) // 8 for x in sets], np.int64)
+            row, h = np.repeat(np.arange(len(n)), n), np.frombuffer(b"".join(sets), np.int64)
+            seen = np.zeros(len(h), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, h), len(common) - 1)
+                seen = np.where(common[at] == h, counts[at], 0)
+            order = np.lexsort((h, seen, row))
+            place = np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)
+            needed = np.where(100 * n >= percent * (n + 1), n - (percent * n + 99) // 100 + 1, 0)  # 0: too small to be like another set
+            first = place < needed[row]
+            yield batch({"node": b["node"].to_numpy()[row[first]], "band": h[order[first]]}, _MEMBERS)
+
+    return run
+
+
+def _bands_of_small(small: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``band`` for the rarest shingles of small sets: ``node``, ``shingles``."""
+    every = max(1, small.count() // SAMPLE)
+    sample = small.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).mapInArrow(_shingles, "node long, shingle long")
+    common = sample.groupBy("shingle").agg(F.count("node").alias("n")).where(F.col("n") >= COMMON).toArrow().sort_by("shingle")
+    return small.mapInArrow(_rarest(common["shingle"].to_numpy(), common["n"].to_numpy(), percent), "node long, band long")
+
+
 def _likely(percent: int):
-    """Keep pairs whose estimated similarity, with four standard deviations to spare, reaches the threshold."""
+    """Keep pairs whose estimated similarity, with four standard deviations to spare, reaches the threshold, and all with a small set."""
     chance = 2.0**-MANTISSA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            if b.num_rows:
-                x, y = (np.frombuffer(b"".join(b[c].to_pylist()), np.uint16).reshape(-1, BUCKETS) for c in ("ra", "rb"))
+            smaller = np.minimum(b["na"].to_numpy(), b["nb"].to_numpy())
+            keep = smaller < SMALL_SET
+            if not keep.all():
+                large = b.filter(pa.array(~keep))
+                x, y = (np.frombuffer(b"".join(large[c].to_pylist()), np.uint16).reshape(-1, BUCKETS) for c in ("ra", "rb"))
                 similar = ((x == y).mean(axis=1) - chance) / (1 - chance)
-                small = np.minimum(b["na"].to_numpy(), b["nb"].to_numpy())
                 t = percent / 100
-                spare = 4 * np.sqrt(t * (1 - t) / np.minimum(small, BUCKETS))
-                yield b.filter(pa.array(similar >= t - spare)).select(["a", "b"])
+                spare = 4 * np.sqrt(t * (1 - t) / np.minimum(smaller[~keep], BUCKETS))
+                keep[~keep] = similar >= t - spare
+            yield b.filter(pa.array(keep)).select(["a", "b"])
 
     return run
 
@@ -168,13 +223,23 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame | None:
     """Confirmed links between nodes, enough to join all that reach each other."""
-    members = nodes.select("node", "registers").mapInArrow(_banded, "node long, band long")
+    small = nodes.where("shingles is not null").select("node", "shingles")
+    members = nodes.where("registers is not null").select("node", "registers").mapInArrow(_banded, "node long, band long").union(_bands_of_small(small, percent))
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = saved(members.join(shared.select("band"), "band", "left_semi"))
     involved = members.select("node").distinct()
-    texts = docs.join(involved, docs["doc_id"] == involved["node"], "left_semi").dropDuplicates(["doc_id"])
-    sets = saved(texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_full_sets(words), "node long, shingles binary"))
-    signs = saved(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", "registers"))
+    large = nodes.where("shingles is null").select("node").join(involved, "node", "left_semi")
+    texts = docs.join(large, docs["doc_id"] == large["node"], "left_semi").dropDuplicates(["doc_id"])
+    sets = texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_full_sets(words), "node long, shingles binary")
+    sets = saved(sets.union(small.join(involved, "node", "left_semi")))
+    signs = saved(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", "odd_a", "odd_b", "registers"))
+
+    def close(x: str, y: str) -> Column:
+        """Whether the groups with an odd number of shingles allow the threshold, for pairs with a small set."""
+        n, odd_a, odd_b = ([F.col(side.format(c)) for side in (x, y)] for c in ("n", "odd_a", "odd_b"))
+        differ = F.bit_count(odd_a[0].bitwiseXOR(odd_a[1])) + F.bit_count(odd_b[0].bitwiseXOR(odd_b[1]))
+        return (100 + percent) * differ <= (100 - percent) * (n[0] + n[1])
+
     tested, links, turn = None, None, 0
     while True:
         # Components so far; a band whose nodes are all in one has nothing more to tell.
@@ -193,13 +258,13 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
         if turn < STAR_ROUNDS:
             pairs = where.join(spread.select("band", "pivot"), "band").where("part <> pivot.part").select(F.col("node").alias("x"), F.col("pivot.node").alias("y"))
         else:
-            # What a pair can share at most, by size, own shingles and the lowest bit of 128 registers, is part of the join.
+            # What a pair can share at most, by size, own shingles and 128 bits of either kind, is part of the join.
             open_bands = where.join(spread.select("band"), "band", "left_semi").join(signs.drop("registers"), "node")
             open_bands = saved(open_bands)
-            x, y = (F.struct("node", "part", "n", "own", "low_a", "low_b") for _ in range(2))
+            x, y = (F.struct("node", "part", "n", "own", "low_a", "low_b", "odd_a", "odd_b") for _ in range(2))
             differ = F.bit_count(F.col("x.low_a").bitwiseXOR(F.col("y.low_a"))) + F.bit_count(F.col("x.low_b").bitwiseXOR(F.col("y.low_b")))
             smaller, common = F.least("x.n", "y.n"), F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
-            may = (F.col("x.part") < F.col("y.part")) & (100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)) & ((smaller < SMALL_SET) | (differ <= _most_different(percent)))
+            may = (F.col("x.part") < F.col("y.part")) & (100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)) & F.when(smaller < SMALL_SET, close("x.{}", "y.{}")).otherwise(differ <= _most_different(percent))
             left, right = open_bands.select("band", x.alias("x")), open_bands.select(F.col("band").alias("other"), y.alias("y"))
             pairs = left.join(right, (F.col("band") == F.col("other")) & may).select(F.col("x.node").alias("x"), F.col("y.node").alias("y"))
         pairs = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("x").alias("bands"), F.first("x").alias("x"))
@@ -210,8 +275,9 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
             pairs = pairs.groupBy("x").agg(F.max_by(F.struct("a", "b"), "bands").alias("p")).select("p.*").distinct()
         else:
             pairs = pairs.select("a", "b")
-        sides = pairs.join(signs.select("node", "n", "registers").toDF("a", "na", "ra"), "a").join(signs.select("node", "n", "registers").toDF("b", "nb", "rb"), "b")
-        likely = sides.mapInArrow(_likely(percent), "a long, b long")
+        x, y = (signs.select(F.col("node").alias(side), F.struct("n", "odd_a", "odd_b").alias(f"s{side}"), F.col("n").alias(f"n{side}"), F.col("registers").alias(f"r{side}")) for side in "ab")
+        sides = pairs.join(x, "a").join(y, "b").where((F.least("na", "nb") >= SMALL_SET) | close("sa.{}", "sb.{}"))
+        likely = sides.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(_likely(percent), "a long, b long")
         checked = likely.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b").mapInArrow(_confirmed(percent), "a long, b long, ok boolean")
         checked = saved(checked)
         new = checked.where("ok").select("a", "b")
@@ -231,12 +297,12 @@ def grouped(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     is kept.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text")
-    described = saved(docs.mapInArrow(_described(words), _SETS_DDL))
+    described = saved(docs.mapInArrow(_described(words, percent), _SETS_DDL))
     same = ["n", "set_a", "set_b"]
-    nodes = saved(described.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "low_a", "low_b", "registers"), "doc_id").alias("d")).select(*same, F.col("d.doc_id").alias("node"), "d.low_a", "d.low_b", "d.registers"))
+    nodes = saved(described.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", *_SIGNS), "doc_id").alias("d")).select(*same, F.col("d.doc_id").alias("node"), *(f"d.{c}" for c in _SIGNS)))
     found = components(_links(docs, nodes, words, percent))
     classes = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
-    out = described.drop("registers").join(classes, same, "left")
+    out = described.drop("registers", "shingles").join(classes, same, "left")
     own = F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id"))
     component = F.coalesce("component", "doc_id")
     return out.select(
