@@ -70,27 +70,35 @@ def measured(docs: DataFrame) -> DataFrame:
     return out.select(*docs.columns, F.explode(F.array(F.struct(*MEASURES))).alias("__measures")).select(*docs.columns, "__measures.*")
 
 
+def _sent(lines: DataFrame) -> DataFrame:
+    """A saved table of lines, to be broadcast if it is small enough."""
+    lines = saved(lines)
+    return F.broadcast(lines) if lines.count() <= BROADCAST_LINES else lines
+
+
 def shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_different: float = MIN_DIFFERENT) -> DataFrame:
     """Lines that more than ``max_documents`` different documents of a host share: ``source``, ``line`` (hash).
 
-    Documents count as different around a line if the smallest hash among
-    their other lines differs, so that groups of copies count about once.
+    Documents count as different around a line if they differ in the lines that
+    at most ``max_documents`` documents have. Menus of many lines thus do not
+    make pages alike, and a large group of copies, which has no such lines,
+    counts once.
     """
-    h, least = F.col("hashes"), F.col("least")
-    lines = docs.select("source", F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("hashes"))
-    lines = lines.select("source", F.slice(F.sort_array(h), 1, 2).alias("least"), F.explode(h).alias("line"))
-    lines = lines.select("source", "line", F.when(least[0] != F.col("line"), least[0]).otherwise(F.get(least, F.lit(1))).alias("beside"))
-    around = lines.groupBy("source", "line", "beside").agg(F.count(F.lit(1)).alias("n"))
-    counts = around.groupBy("source", "line").agg(F.count("beside").alias("different"), F.sum("n").alias("documents"))
+    lines = docs.select("source", F.monotonically_increasing_id().alias("row"), F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("hashes"))
+    lines = lines.select("source", "row", F.explode("hashes").alias("line"))
+    common = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
+    common = _sent(common.select(F.col("source").alias("host"), F.col("line").alias("common")))
+    marked = lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")), "left")
+    rare = F.when(F.col("common").isNull(), F.col("line"))
+    pages = marked.groupBy("source", "row").agg(F.bit_xor(rare).alias("own"), F.collect_list("common").alias("common")).where(F.size("common") > 0)
+    around = pages.select("source", "own", F.explode("common").alias("line")).groupBy("source", "line", "own").agg(F.count(F.lit(1)).alias("n"))
+    counts = around.groupBy("source", "line").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("documents"))
     return counts.where((F.col("different") > max_documents) & (F.col("different") >= min_different * F.col("documents"))).select("source", "line")
 
 
 def removed_lines(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Per row identity with shared lines: their hashes ``removed`` and how many characters they hold."""
-    shared = saved(shared)
-    if shared.count() <= BROADCAST_LINES:
-        shared = F.broadcast(shared)
-    shared = shared.withColumnsRenamed({"source": "host", "line": "shared"})
+    shared = _sent(shared).withColumnsRenamed({"source": "host", "line": "shared"})
     lines = docs.select(*identity(), "source", F.explode(F.transform(_lines(F.col("text")), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("chars")))).alias("l"))
     hits = lines.select(*KEY, "source", "l.*").join(shared, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("shared")))
     found = hits.groupBy(*KEY, "source").agg(F.collect_set("line").alias("removed"), F.sum("chars").alias("removed_chars"))
