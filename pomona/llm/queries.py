@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm import context_tree, copies, language, licences, near_copies, packing, pieces, private_data, quality, repeats
+from pomona.llm import context_tree, copies, language, licences, merkle, near_copies, packing, pieces, private_data, quality, repeats
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,9 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold enough text of their own?"""
     return quality.judged(_documents(spark, folder))
+
+
+def audit_changed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Does the documents' Merkle manifest show which rows of a changed copy differ? In the copy, about every seventh document has one character more."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    return merkle.audited(_documents(spark, folder), {"n_chars": F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
