@@ -38,3 +38,19 @@ def batch(columns: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
     """A record batch of these columns in the schema's order and types."""
     arrays = [c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in schema]
     return pa.RecordBatch.from_arrays([a if a.type == f.type else a.cast(f.type) for a, f in zip(arrays, schema)], schema=schema)
+
+
+def join_shared(rows: DataFrame, facts: DataFrame, on: str, holders: str) -> DataFrame:
+    """Left join with ``facts``, which has one row per value of ``on`` and counts in ``holders`` the rows that have it. Null matches null.
+
+    Values that more than one row in a thousand has go to every task: there are
+    at most a thousand. Only rows with other values are shuffled, so no task
+    gets the many rows of a common value. ``rows`` is read twice.
+    """
+    total = facts.agg(F.sum(holders)).first()[0] or 0
+    facts = facts.withColumnRenamed(on, "__on")
+    common, rare = facts.where(F.col(holders) * 1000 > total), facts.where(F.col(holders) * 1000 <= total)
+    same = rows[on].eqNullSafe(F.col("__on"))
+    with_common = rows.join(F.broadcast(common), same)
+    others = rows.join(F.broadcast(common.select("__on")), same, "left_anti")
+    return with_common.unionByName(others.join(rare, others[on].eqNullSafe(F.col("__on")), "left")).drop("__on", holders)
