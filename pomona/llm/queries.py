@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm import context_tree, copies, language, licences, merkle, near_copies, packing, pieces, private_data, quality, repeats
+from pomona.llm import archives, codebooks, context_tree, copies, language, licences, merkle, near_copies, packing, pieces, private_data, quality, repeats
+from pomona.session import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +76,15 @@ def audit_changed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Does the documents' Merkle manifest show which rows of a changed copy differ? In the copy, about every seventh document has one character more."""
     changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
     return merkle.audited(_documents(spark, folder), {"n_chars": F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What do the web archives of all pages hold, as read back from their files?"""
+    out = scratch_path(spark, "archives")
+    archives.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), out)
+    return archives.read_archives(spark, out, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which four codebook entries stand for each vector, and how far are they from it?"""
+    return codebooks.compressed(spark.read.parquet(f"{folder}/embeddings.parquet"))
