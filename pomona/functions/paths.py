@@ -165,16 +165,6 @@ def _extract_or_null(c: Column, pattern: str) -> Column:
     return F.when(value != "", value)
 
 
-def decode_uri_path(path) -> Column:
-    """Undo percent-encoding in a URI path; a literal '+' stays a '+'."""
-    return F.try_url_decode(F.regexp_replace(_col(path), r"\+", "%2B"))
-
-
-def normalise_file_uri(path) -> Column:
-    """Spell ``file:///x`` as ``file:/x``, the form file listings use."""
-    return F.regexp_replace(_col(path), r"^file:///", "file:/")
-
-
 def rebase_path(path, old_root: str, new_root: str) -> Column:
     """Replace a leading ``old_root`` by ``new_root``; other paths are unchanged."""
     c = _col(path)

@@ -85,10 +85,10 @@ def approx_elapsed_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def runs_with_outputs(spark: SparkSession, report_root: str, projection_root: str) -> DataFrame:
     """Each run found by name in either folder, with its report and projection file counts."""
     from pomona.plans.runs_tables import match_runs
-    from pomona.sources.files import list_paths, scan_binary_files
+    from pomona.sources.files import list_files, list_paths
 
-    return match_runs(list_paths(scan_binary_files(spark, report_root, "*")),
-                      list_paths(scan_binary_files(spark, projection_root, "*")))
+    return match_runs(list_paths(list_files(spark, report_root, "*")),
+                      list_paths(list_files(spark, projection_root, "*")))
 
 
 def _projection(spark: SparkSession, root: str, k: int = 2) -> DataFrame:

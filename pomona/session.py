@@ -90,7 +90,7 @@ def ship_package(spark: SparkSession, archive: str) -> str:
     with zipfile.ZipFile(local_os_path(archive), "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(pkg):
             for name in names:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".java")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(local_os_path(archive))

@@ -1,23 +1,22 @@
 """File-folder sources and small-file sinks.
 
-``scan_binary_files`` is Spark's ``binaryFile`` source with a name glob and
-recursive lookup. Spark's file scans skip zero-length files, so those are
-taken from a Hadoop ``FileSystem`` listing of the same root and added back:
-a listing the driver performs anyway when it builds the file index.
+Folders are listed by tasks, and so are the contents of the files that a job
+wants to read. Unlike Spark's ``binaryFile`` source, this keeps the list of
+files out of the driver's memory, includes zero-length files, and lets a job
+drop files by path before any of them is opened.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import re
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.functions.paths import glob_to_regex, name_matches
-from pomona.session import local_os_path
+from pomona import jvm
+from pomona.functions.paths import name_matches
+from pomona.session import ensure_checkpoint_dir
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -40,82 +39,42 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
-def _local_empty_files(root_path: str, pattern, recursive: bool):
-    """(path, mtime in ms) of zero-length files below a local folder, by an OS directory walk."""
-    out = []
-    stack = [root_path]
-    while stack:
-        folder = stack.pop()
-        try:
-            entries = list(os.scandir(folder))
-        except FileNotFoundError:
-            continue
-        for entry in entries:
-            if entry.is_dir(follow_symlinks=False):
-                if recursive:
-                    stack.append(entry.path)
-                continue
-            st = entry.stat(follow_symlinks=False)
-            if st.st_size == 0 and pattern.match(entry.name):
-                out.append(("file:" + entry.path, st.st_mtime_ns // 1_000_000))
-    return out
-
-
-def _hadoop_empty_files(spark: SparkSession, root: str, pattern, recursive: bool):
-    fs, hpath = _hadoop_fs(spark, root)
-    out = []
-    if fs.exists(hpath):
-        it = fs.listFiles(hpath, recursive)
-        while it.hasNext():
-            status = it.next()
-            if status.getLen() == 0:
-                p = status.getPath()
-                if pattern.match(p.getName()):
-                    out.append((p.toString(), status.getModificationTime()))
-    return out
+def list_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool = True) -> DataFrame:
+    """Files under ``root`` whose name matches ``glob``: path, modificationTime (in milliseconds), length. Empty files are included.
 
-
-def list_empty_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool = True) -> DataFrame:
-    """Zero-length files under ``root`` whose name matches ``glob``, in the binary-file schema.
-
-    Spark's file index drops zero-length files from scans, so they are found
-    by a listing of their own: an OS walk for local folders, the Hadoop
-    FileSystem API otherwise. Times are in milliseconds, as file systems report them.
-    """
-    pattern = re.compile(glob_to_regex(glob))
-    qualified = qualify(spark, root)
-    if qualified.startswith("file:"):
-        found = _local_empty_files(local_os_path(qualified), pattern, recursive)
-    else:
-        found = _hadoop_empty_files(spark, root, pattern, recursive)
-    rows = [(p, dt.datetime.fromtimestamp(ms / 1000.0, tz=dt.timezone.utc), 0, b"") for p, ms in found]
-    return spark.createDataFrame(rows, BINARY_FILE_SCHEMA)
-
-
-def scan_binary_files(
-    spark: SparkSession,
-    root: str,
-    glob: str = "*.jpg",
-    recursive: bool = True,
-    include_empty: bool = True,
-) -> DataFrame:
-    """One row per file under ``root`` whose name matches ``glob``: path, modificationTime, length, content.
-
-    Matching is case-sensitive on the last name segment; directories never match.
-    Empty files are included (with empty content) unless ``include_empty`` is False.
+    Tasks list the folders, one level of the tree after the other, so neither
+    files nor folders pass through the driver. A folder is listed by one task.
+    Matching is case-sensitive on the last name segment; directories never
+    match. Hidden names (with a leading ``.`` or ``_``) are left out, as in
+    Spark's own scans.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    files = reader.load(root)
-    if include_empty:
-        files = files.unionByName(list_empty_files(spark, root, glob, recursive))
-    return files
-
-
-def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files at these paths, in the binary-file schema; characters that globs use are taken literally."""
-    return spark.read.format("binaryFile").load([re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths])
+    if not path_exists(spark, root):
+        raise FileNotFoundError(root)
+    ensure_checkpoint_dir(spark)
+    tasks = spark.sparkContext.defaultParallelism
+    name = F.element_at(F.split("path", "/"), -1)
+    hidden = name.startswith(".") | (name.startswith("_") & ~name.contains("="))
+    folders, levels = spark.range(1).select(F.lit(qualify(spark, root)).alias("folder")), []
+    while True:
+        entries = folders.select(F.inline(jvm.list_folder(spark, "folder"))).where(~hidden).checkpoint()
+        levels.append(entries.where(~F.col("is_folder") & name_matches("path", glob)).drop("is_folder"))
+        folders = entries.where("is_folder").select(F.col("path").alias("folder"))
+        if not recursive or folders.isEmpty():
+            break
+        folders = folders.repartition(tasks)
+    return functools.reduce(DataFrame.union, levels)
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Read listed files (``path``, ``length``): adds ``content``. Choose the files first; the others are never opened."""
+    spark = files.sparkSession
+    spread = files.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return spread.withColumn("content", jvm.read_file(spark, "path", "length"))
+
+
+def scan_binary_files(spark: SparkSession, root: str, glob: str = "*.jpg", recursive: bool = True) -> DataFrame:
+    """One row per file under ``root`` whose name matches ``glob``: path, modificationTime, length, content. See :func:`list_files`."""
+    return with_content(list_files(spark, root, glob, recursive))
 
 
 def list_paths(files: DataFrame, glob: str | None = None) -> DataFrame:

@@ -186,3 +186,26 @@ def test_cut_off_jpegs_are_quarantined_everywhere(spark, scratch):
     ingest_images_stream(spark, root, broadcast_model(spark, network_for(model)), Preparation.from_row(model), 8, run)
     assert {rel(r.path) for r in read_ingested_features(spark, run.out).collect()} == set(good)
     assert {rel(r.path) for r in read_ingest_quarantine(spark, run.out).collect()} == set(bad)
+
+
+def test_sixteen_bit_grey_is_scaled_to_eight(spark, scratch):
+    jvm = spark.sparkContext._jvm
+    image = jvm.java.awt.image.BufferedImage(3, 1, 11)  # TYPE_USHORT_GRAY
+    for x, v in enumerate((0, 0x80FF, 0xFFFF)):
+        image.getRaster().setSample(x, 0, 0, v)
+    assert jvm.javax.imageio.ImageIO.write(image, "png", jvm.java.io.File(f"{scratch}/a.jpg"))
+    (row,) = img.decode_images(img.read_images(spark, scratch)).collect()
+    assert (row.mode, bytes(row.data)) == ("L", bytes([0, 0x80, 0xFF]))
+
+
+def test_column_of_bytes_decodes_in_batch_and_stream(spark, scratch):
+    pixels = RNG.integers(0, 256, (4, 5, 3), dtype=np.uint8)
+    whole = png_bytes(pixels)
+    contents = [whole, whole + b"after the end", whole[:-12], whole[:-1], b"", None, b"an error message", b"\xff\xd8", png_bytes(pixels[:, :, 0])]
+    rows = spark.createDataFrame([(i, c, "clash") for i, c in enumerate(contents)], "id long, content binary, mode string").drop("mode")
+    decoded = img.decode_images(img.decode_column(rows)).collect()
+    assert {r.id: bytes(r.data) for r in decoded} == {0: pixels.tobytes(), 1: pixels.tobytes(), 8: pixels[:, :, 0].tobytes()}
+    rows.write.parquet(f"{scratch}/rows")
+    stream = img.decode_images(img.decode_column(spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows")))
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == sorted(map(tuple, decoded))

@@ -30,7 +30,7 @@ def test_vector_conversion_runs_in_the_jvm(spark):
     assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_featurisation_is_one_python_stage_without_shuffle(spark, scratch):
+def test_featurisation_is_one_python_stage_that_shuffles_no_image(spark, scratch):
     rng = np.random.default_rng(0)
     for i in range(6):
         write_file(scratch, f"d/c/r{i}.jpg", png_bytes(rng.integers(0, 256, (9, 7, 3), dtype=np.uint8)))
@@ -39,7 +39,9 @@ def test_featurisation_is_one_python_stage_without_shuffle(spark, scratch):
     handle = broadcast_model(spark, net)
     small = featurize_images(read_images(spark, scratch), handle, prep, 16, batch_size=2)
     text = plan(small)
-    assert "Exchange" not in text and text.count("MapInArrow") == 1
+    # The list of files is spread over the tasks; from reading them on, rows stay where they are.
+    after_reading, spread, listing = text.partition("Exchange")
+    assert spread and "Exchange" not in listing and "read_file" in after_reading and text.count("MapInArrow") == 1
     large = featurize_images(read_images(spark, scratch), handle, prep, 16, batch_size=64)
     a = {r.path: list(r.features) for r in small.collect()}
     b = {r.path: list(r.features) for r in large.collect()}
