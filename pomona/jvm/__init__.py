@@ -1,4 +1,4 @@
-"""SQL functions that run in the JVM: folder listings, file contents and image decoding.
+"""SQL functions that run in the JVM: folder listings, reading and writing files, and image decoding.
 
 They are a page of Java, which the compiler inside Spark builds when a session
 first needs them. The resulting jar goes to all executors, so nothing has to be
@@ -53,6 +53,11 @@ def read_file(spark: SparkSession, path: Column | str, length: Column | str) ->
     return _call(spark, "read_file", path, length)
 
 
+def write_file(spark: SparkSession, path: Column | str, content: Column | str) -> Column:
+    """Write bytes to a file, whole or not at all; gives their number."""
+    return _call(spark, "write_file", path, content)
+
+
 def decode_image(spark: SparkSession, content: Column | str) -> Column:
     """An encoded image as (height, width, n_channels, data), null if it is not a whole one."""
     return _call(spark, "decode_image", content)

@@ -76,11 +76,10 @@ def union_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     wanted = ["nb_images", "nb_slaves", "elapsed", "nb_cores"]
     files = spark.read.parquet(f"{tables_dir}/report_files.parquet").where(name_matches("path", "report_*.csv")).select("path", "content")
-    headed = files.withColumn("header", F.get(source.text_lines(F.col("content")), F.lit(0)))
-    # A header counts by which of the four columns it names, so there are at most sixteen tables.
-    has = F.filter(F.array(*map(F.lit, wanted)), lambda c: F.array_contains(F.split("header", ";"), c))
-    headed = headed.withColumn("columns", has)
-    kinds = [r["columns"] for r in headed.select("columns").distinct().collect() if r["columns"]]
-    tables = [source.parse_run_reports(headed.where(F.col("columns") == F.array(*map(F.lit, k))).select("path", "content")).select(*k) for k in sorted(kinds)]
+    header = F.split(F.get(source.text_lines(F.col("content")), F.lit(0)), ";")
+    # A header counts by which of the four columns it names, so there are at most sixteen tables. One that names none has rows of nulls.
+    headed = files.withColumn("columns", F.concat_ws(";", F.filter(F.array(*map(F.lit, wanted)), lambda c: F.array_contains(header, c))))
+    kinds = sorted(r["columns"] for r in headed.select("columns").distinct().collect())
+    tables = [source.parse_run_reports(headed.where(F.col("columns") == k).select("path", "content")).select(*k.split(";") if k else [F.lit(None).cast("int").alias("nb_images")]) for k in kinds]
     every = spark.createDataFrame([], "nb_images int, nb_slaves int, elapsed double, nb_cores int")
     return source.union_reports(every, *tables)

@@ -11,6 +11,7 @@ from pomona.operators import reduction as red
 from pomona.operators.inference import Preparation, broadcast_model, featurize_images
 from pomona.operators.networks import ConvNetwork
 from pomona.session import scratch_path
+from pomona.sources.files import path_exists, qualify, scan_binary_files, write_files
 
 NETWORK_INPUT = Preparation(224, 224, "BGR", (103.939, 116.779, 123.68))
 """Input size, channel order and channel means of the networks in ``network_layers``."""
@@ -27,10 +28,7 @@ def featurize_column(rows: DataFrame, key: str, network: ConvNetwork, out: str,
     Reasons: ``missing`` (null), ``empty``, ``not_image`` and ``truncated``. The
     images are decoded and go through the network once.
     """
-    content = F.col("content")
-    reason = (F.when(content.isNull(), "missing").when(F.octet_length(content) == 0, "empty")
-              .when(img.signature_kind(content) == "raster", "truncated").otherwise("not_image"))
-    images = img.decode_column(rows.select(key, reason.alias("reason"), "content"))
+    images = img.decode_column(rows.select(key, img.reason_if_bad().alias("reason"), "content"))
     shape = network.output_shape(prep.height, prep.width)
     handle = broadcast_model(rows.sparkSession, network)
     result = red.persisted(featurize_images(images, handle, prep, shape[0] * shape[1] * shape[2], extra=["reason"], keep_invalid=True, key=key))
@@ -45,3 +43,20 @@ def featurize_uploads(spark: SparkSession, tables_dir: str, out: str | None = No
     network = ConvNetwork.from_table(table(spark, tables_dir, "network_layers"))
     featurize_column(table(spark, tables_dir, "photo_uploads"), "upload_id", network, out)
     return spark.read.parquet(f"{out}/features")
+
+
+def export_uploads(uploads: DataFrame, root: str) -> DataFrame:
+    """Write every upload that is a whole image to ``<root>/data_uploads/<upload_id>.jpg``, byte for byte, and list these files.
+
+    All get the ending .jpg, as the jobs that read folders tell the format from
+    the bytes. A repeated run leaves the same files. Returns upload_id, path,
+    length and content, read back from the folder.
+    """
+    spark = uploads.sparkSession
+    folder = f"{qualify(spark, root)}/data_uploads"
+    images = img.decode_column(uploads.select("upload_id", F.col("content").alias("bytes"), "content"))
+    path = F.concat(F.lit(folder + "/"), F.col("upload_id").cast("string"), F.lit(".jpg"))
+    if not write_files(images.where("valid").select(path.alias("path"), F.col("bytes").alias("content"))) and not path_exists(spark, folder):
+        return spark.createDataFrame([], "upload_id long, path string, length long, content binary")
+    number = F.regexp_extract("path", r"([0-9-]+)\.jpg$", 1).cast("long")
+    return scan_binary_files(spark, folder).select(number.alias("upload_id"), "path", "length", "content")

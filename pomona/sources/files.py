@@ -77,6 +77,16 @@ def scan_binary_files(spark: SparkSession, root: str, glob: str = "*.jpg", recur
     return with_content(list_files(spark, root, glob, recursive))
 
 
+def write_files(files: DataFrame) -> int:
+    """Write each row's ``content`` (bytes) to its ``path``, in tasks; returns the number of files.
+
+    A file is written under a hidden name and then renamed, replacing an
+    earlier one: a repeated task or run leaves the same files.
+    """
+    written = files.select(jvm.write_file(files.sparkSession, "path", "content").alias("length"))
+    return written.agg(F.count("length")).first()[0]
+
+
 def list_paths(files: DataFrame, glob: str | None = None) -> DataFrame:
     """Paths of a file listing, optionally only names matching ``glob``; never touches content."""
     out = files.select("path")

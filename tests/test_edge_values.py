@@ -60,6 +60,9 @@ def test_reports_with_different_columns_are_united(spark, scratch):
     files = [("s3a://b/report/report_16_1_20260105_120000.csv", ";nb_images;nb_slaves;elapsed\n0;16;1;2.5\n"),
              ("s3a://b/report/report_16_2_20260105_120000.csv", ";nb_slaves;nb_images;elapsed;nb_cores\r\n0;2;16;1.5;8\r\n"),
              ("s3a://b/report/report_16_3_20260105_120000.csv", ";nb_images;nb_slaves;elapsed\n"),
+             ("s3a://b/report/report_16_4_20260105_120000.csv", ";other\n0;7\n1;8\n"),
+             ("s3a://b/report/report_16_5_20260105_120000.csv", ""),
              ("s3a://b/report/notes_1.txt", ";nb_images\n0;1\n")]
     spark.createDataFrame(files, "path string, content string").write.parquet(scratch + "/t/report_files.parquet")
-    assert {tuple(r) for r in union_reports(spark, scratch + "/t").collect()} == {(16, 1, 2.5, None), (16, 2, 1.5, 8)}
+    nothing = (None,) * 4
+    assert sorted(map(str, map(tuple, union_reports(spark, scratch + "/t").collect()))) == sorted(map(str, [(16, 1, 2.5, None), (16, 2, 1.5, 8), nothing, nothing]))

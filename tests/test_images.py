@@ -57,7 +57,7 @@ def test_decode_is_lossless_and_keeps_mode(spark, image_root):
 def test_quarantine_reasons(spark, image_root):
     root, _ = image_root
     files = scan_binary_files(spark, root, "*.jpg")
-    bad = {rel(r.path): r.reason for r in img.quarantine_bad_images(files, img.read_images(spark, root)).collect()}
+    bad = {rel(r.path): r.reason for r in img.quarantine_bad_images(files).collect()}
     assert bad == {"data_1/kiwi/r0_2.jpg": "truncated", "data_1/kiwi/r0_3.jpg": "not_image", "data_1/kiwi/r0_4.jpg": "empty"}
 
 
@@ -178,7 +178,7 @@ def test_cut_off_jpegs_are_quarantined_everywhere(spark, scratch):
         write_file(root, name, content)
     images = img.read_images(spark, root)
     assert {rel(r.path) for r in img.decode_images(images).collect()} == set(good)
-    found = {rel(r.path): r.reason for r in img.quarantine_bad_images(scan_binary_files(spark, root, "*.jpg"), images).collect()}
+    found = {rel(r.path): r.reason for r in img.quarantine_bad_images(scan_binary_files(spark, root, "*.jpg")).collect()}
     assert found == dict.fromkeys(bad, "truncated")
 
     model = {"model": "tiny", "dim": 8, "input_height": 32, "input_width": 32, "output_shape": [8], "channel_order": "RGB", "channel_means": [0.0, 0.0, 0.0]}

@@ -72,7 +72,8 @@ def test_reduce_images_writes_result_and_report(spark, folder, scratch, method):
     else:
         from pomona.sources.projections import read_projection_files
 
-        back = read_projection_files(spark, run.result_path, "part-*").collect()
+        back = read_projection_files(spark, out).collect()  # found by the run's name
+        assert {r.file.rsplit("/", 1)[1] for r in back} == {"pca_14_1_20260102_030405.csv"}
         assert sorted(r.idx for r in back) == list(range(14))
         by_path = sorted(scores)
         assert all(by_path[r.idx] == r.image_path for r in back)

@@ -104,8 +104,17 @@ def test_append_run_reports_is_idempotent(spark, report_root, scratch):
     back = pipelines.read_run_table(spark, table)
     assert back.count() == metrics.count()
     assert back.select("path").distinct().count() == metrics.count()
-    again = rsrc.read_run_reports(spark, table, "part-*")
-    assert again.count() == metrics.count()
+    assert {tuple(r) for r in back.select("path", "nb_images", "nb_slaves", "elapsed", "run_ts").collect()} == {tuple(r) for r in metrics.select("path", "nb_images", "nb_slaves", "elapsed", "run_ts").collect()}
+    values = ["nb_images", "nb_slaves", "elapsed", "run_ts"]
+    again = rsrc.read_run_reports(spark, table).select(values)
+    assert sorted(map(str, again.collect())) == sorted(map(str, metrics.select(values).collect()))
+
+
+def test_appended_runs_of_one_file_stay_separate(spark, scratch):
+    write_file(scratch, "in/report_16_1_20260102_030405.csv", ";nb_images;nb_slaves;elapsed\n0;16;1;2.5\n1;16;1;3.5\n")
+    pipelines.append_run_reports(spark, rsrc.read_run_reports(spark, f"{scratch}/in"), f"{scratch}/table")
+    back = pipelines.read_run_table(spark, f"{scratch}/table").collect()
+    assert sorted(r.elapsed for r in back) == [2.5, 3.5] and all(r.path.endswith("030405.csv") and r.run_name == "report_16_1_20260102_030405" for r in back)
 
 
 def test_run_outliers_flags_far_runs(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import importlib
+import os
 import pickle
 
 import numpy as np
@@ -100,3 +101,13 @@ def test_command_line_takes_a_network_that_cannot_be_pickled(spark, scratch, mon
     cli.main([f"{scratch}/images", "5", "1", "--out", f"{scratch}/out", "--catalogue", f"{scratch}/tables", "--model", "mean", "--build", "locked_network:Locked", "--weights", f"{scratch}/w.npz"])
     (result,) = glob.glob(f"{scratch}/out/results_5_1_*")
     assert spark.read.parquet(result).count() == 5
+
+
+def test_exported_uploads_are_files_of_the_same_bytes(spark, scratch):
+    whole = png_bytes(RNG.integers(0, 256, (4, 5, 3), dtype=np.uint8))
+    rows = spark.createDataFrame([(7, whole), (8, whole + b"more"), (9, b""), (10, None), (11, whole[:50])], "upload_id long, content binary")
+    for _ in range(2):
+        got = {r.upload_id: (r.length, bytes(r.content)) for r in uploads.export_uploads(rows, scratch).collect()}
+        assert got == {7: (len(whole), whole), 8: (len(whole) + 4, whole + b"more")}
+        assert sorted(f for f in os.listdir(f"{scratch}/data_uploads") if not f.startswith(".")) == ["7.jpg", "8.jpg"]
+    assert uploads.export_uploads(rows.limit(0), f"{scratch}/none").count() == 0
