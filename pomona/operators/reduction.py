@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,49 @@ def gram_statistics(df: DataFrame, column: str, dim: int) -> tuple[int, np.ndarr
     return n, s, g
 
 
-def _top_eigen(m: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def gram_by_group(df: DataFrame, group: str, column: str, dim: int) -> DataFrame:
+    """X'X of the vectors of each group: the group, ``n`` and ``gram`` (doubles as bytes, row-major), in one pass for all groups.
+
+    Rows of a group are neighbours in each partition, and so are its partial
+    sums, so a task holds one matrix at a time.
+    """
+    kind = df.schema[group].dataType
+    schema = T.StructType([T.StructField(group, kind), T.StructField("n", T.LongType()), T.StructField("gram", T.BinaryType())])
+
+    def summed(add):
+        """Add up neighbours of the same group; ``add`` gives the count and matrix of some rows."""
+
+        def run(batches):
+            current, n, total = None, 0, None
+            done = lambda: pa.RecordBatch.from_arrays([current, pa.array([n], pa.int64()), pa.array([total.tobytes()], pa.binary())], names=[group, "n", "gram"])
+            for batch in batches:
+                start, runs = 0, pc.run_end_encode(batch[group])
+                for i, end in enumerate(runs.run_ends.to_pylist()):
+                    name = runs.values.slice(i, 1)
+                    if current is None or name != current:
+                        if current is not None:
+                            yield done()
+                        current, n, total = name, 0, np.zeros((dim, dim))
+                    count, part = add(batch.slice(start, end - start))
+                    n, total, start = n + count, total + part, end
+            if current is not None:
+                yield done()
+
+        return run
+
+    def of_vectors(rows):
+        x = arrow_matrix(rows[column], dim)
+        return len(x), x.T @ x
+
+    def of_sums(rows):
+        return sum(rows["n"].to_pylist()), sum(np.frombuffer(g.as_buffer(), np.float64).reshape(dim, dim) for g in rows["gram"])
+
+    partial = df.select(group, column).sortWithinPartitions(group).mapInArrow(summed(of_vectors), schema)
+    return partial.repartition(group).sortWithinPartitions(group).mapInArrow(summed(of_sums), schema)
+
+
+def top_axes(m: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k largest eigenvalues of a symmetric matrix and their signed unit vectors as columns."""
     values, vectors = np.linalg.eigh(m)
     order = np.argsort(values)[::-1][:k]
     return values[order], sign_fix(vectors[:, order])
@@ -257,7 +300,7 @@ def pca_fit(df: DataFrame, column: str, dim: int, k: int = 2) -> Basis:
         return Basis(np.zeros((dim, 0)), np.zeros(0), n, None, None, True)
     mean = s / n
     cov = (g - n * np.outer(mean, mean)) / (n - 1)
-    values, axes = _top_eigen(cov, k)
+    values, axes = top_axes(cov, k)
     return Basis(axes, values, n, mean, float(np.trace(cov)), True)
 
 
@@ -268,7 +311,7 @@ def svd_fit(df: DataFrame, column: str, dim: int, k: int = 2) -> Basis:
     n, s, g = gram_statistics(df, column, dim)
     if n < 1:
         return Basis(np.zeros((dim, 0)), np.zeros(0), n, None, None, False)
-    values, axes = _top_eigen(g, k)
+    values, axes = top_axes(g, k)
     return Basis(axes, values, n, s / n, float(np.trace(g)), False)
 
 
@@ -314,8 +357,6 @@ def matrix_project_by_model(df: DataFrame, column: str, matrices: dict[str, np.n
     the per-model matrices are broadcast once. Rows of models without a
     matrix are dropped.
     """
-    import pyarrow.compute as pc
-
     spark = df.sparkSession
     bm = spark.sparkContext.broadcast({k: np.asarray(v, dtype=np.float64) for k, v in matrices.items()})
     cols = list(dict.fromkeys(keep + [model_col]))

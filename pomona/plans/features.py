@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pomona.catalog import model_dim, table
 from pomona.operators import features as feat
 from pomona.operators import reduction as red
+from pomona.operators.classify import classified
 from pomona.operators.inference import DenseRelu, batch_infer, broadcast_model, formula_matrix
 from pomona.operators.projections import class_centroids as centroids_of
+from pomona.operators.similar import similar_vectors
 from pomona.session import ensure_checkpoint_dir, scratch_path
 from pomona.sources.files import write_small_file
 
@@ -226,3 +228,20 @@ def class_centroids(spark: SparkSession, tables_dir: str, model: str = "cnn_b_po
     result = centroids_of(scores).checkpoint(eager=True)
     fit.release()
     return result
+
+
+def similar_images(spark: SparkSession, tables_dir: str, model: str = "cnn_b_pool", k: int = 5) -> DataFrame:
+    """For every image, the k others that look most like it by their stored features."""
+    kept = feat.kept_vectors(*_tables(spark, tables_dir), model)
+    return similar_vectors(kept.select("path", "features"), model_dim(spark, tables_dir, model), k)
+
+
+def classify_images(spark: SparkSession, tables_dir: str, model: str = "cnn_b_pool", out: str | None = None) -> DataFrame:
+    """What a classifier takes each image for that was trained without it. The classifier of all images is saved in ``out``."""
+    names = F.split("path", "/")
+    kept = feat.kept_vectors(*_tables(spark, tables_dir), model).where(F.size(names) >= 6)
+    vectors = red.persisted(kept.select("path", F.get(names, 4).alias("label"), "features"))
+    result, classifier = classified(vectors, model_dim(spark, tables_dir, model))
+    if classifier:
+        classifier.save(spark, out or scratch_path(spark, "classifier"))
+    return result
