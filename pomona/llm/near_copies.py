@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.components import components
-from pomona.llm.rows import batch, saved
+from pomona.llm.rows import batch, settled
 from pomona.llm.words import mix, numbers, window_hashes, word_slices
 
 BUCKETS, BANDS, BAND = 256, 42, 6
@@ -226,13 +226,13 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
     small = nodes.where("shingles is not null").select("node", "shingles")
     members = nodes.where("registers is not null").select("node", "registers").mapInArrow(_banded, "node long, band long").union(_bands_of_small(small, percent))
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = saved(members.join(shared.select("band"), "band", "left_semi"))
+    members = settled(members.join(shared.select("band"), "band", "left_semi"))
     involved = members.select("node").distinct()
     large = nodes.where("shingles is null").select("node").join(involved, "node", "left_semi")
     texts = docs.join(large, docs["doc_id"] == large["node"], "left_semi").dropDuplicates(["doc_id"])
     sets = texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_full_sets(words), "node long, shingles binary")
-    sets = saved(sets.union(small.join(involved, "node", "left_semi")))
-    signs = saved(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", "odd_a", "odd_b", "registers"))
+    sets = settled(sets.union(small.join(involved, "node", "left_semi")))
+    signs = settled(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", "odd_a", "odd_b", "registers"))
 
     def close(x: str, y: str) -> Column:
         """Whether the groups with an odd number of shingles allow the threshold, for pairs with a small set."""
@@ -248,9 +248,9 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
             where = members.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
         if turn and "own" not in members.columns:
             undecided = where.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-            where = saved(where.join(undecided.select("band"), "band", "left_semi"))
+            where = settled(where.join(undecided.select("band"), "band", "left_semi"))
             own = _own_shingles(sets.join(where.select("node").distinct(), "node", "left_semi"))
-            where = saved(where.join(own, "node", "left").fillna(0, ["own"]))
+            where = settled(where.join(own, "node", "left").fillna(0, ["own"]))
             members = where.drop("part")
         # Later rounds compare with the node that has the least of its own, among another half of the nodes each time.
         order = F.struct(F.xxhash64("node", F.lit(turn)) % 2 == 0, "own", "node") if turn else F.col("node")
@@ -260,7 +260,7 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
         else:
             # What a pair can share at most, by size, own shingles and 128 bits of either kind, is part of the join.
             open_bands = where.join(spread.select("band"), "band", "left_semi").join(signs.drop("registers"), "node")
-            open_bands = saved(open_bands)
+            open_bands = settled(open_bands)
             x, y = (F.struct("node", "part", "n", "own", "low_a", "low_b", "odd_a", "odd_b") for _ in range(2))
             differ = F.bit_count(F.col("x.low_a").bitwiseXOR(F.col("y.low_a"))) + F.bit_count(F.col("x.low_b").bitwiseXOR(F.col("y.low_b")))
             smaller, common = F.least("x.n", "y.n"), F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
@@ -279,7 +279,7 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
         sides = pairs.join(x, "a").join(y, "b").where((F.least("na", "nb") >= SMALL_SET) | close("sa.{}", "sb.{}"))
         likely = sides.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(_likely(percent), "a long, b long")
         checked = likely.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b").mapInArrow(_confirmed(percent), "a long, b long, ok boolean")
-        checked = saved(checked)
+        checked = settled(checked)
         new = checked.where("ok").select("a", "b")
         links = new if links is None else links.union(new)
         tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
@@ -297,9 +297,9 @@ def grouped(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     is kept.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text")
-    described = saved(docs.mapInArrow(_described(words, percent), _SETS_DDL))
+    described = settled(docs.mapInArrow(_described(words, percent), _SETS_DDL))
     same = ["n", "set_a", "set_b"]
-    nodes = saved(described.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", *_SIGNS), "doc_id").alias("d")).select(*same, F.col("d.doc_id").alias("node"), *(f"d.{c}" for c in _SIGNS)))
+    nodes = settled(described.where("n > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", *_SIGNS), "doc_id").alias("d")).select(*same, F.col("d.doc_id").alias("node"), *(f"d.{c}" for c in _SIGNS)))
     found = components(_links(docs, nodes, words, percent))
     classes = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     out = described.drop("registers", "shingles").join(classes, same, "left")

@@ -29,6 +29,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Like :func:`saved`, for jobs with many steps: once the result is written, the shuffle files behind it are deleted.
+
+    Otherwise they stay on the executors' disks until the driver happens to collect garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP, None)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        return saved(df.select("*"))
+    finally:
+        conf.unset(_CLEAN_UP) if before is None else conf.set(_CLEAN_UP, before)
+
+
 def training_split(parts: int) -> Column:
     """A stable number from 0 to parts - 1 for each document: CRC-32 of its doc_id as text. A null doc_id gives 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -11,6 +12,14 @@ import numpy as np
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+LONGEST_SPACE = 100_000
+"""The fast encoder gives up on longer runs of white space."""
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) > LONGEST_SPACE and any(m.end() - m.start() > LONGEST_SPACE for m in re.finditer(r"\s+", text))
+
+
 def _bytes_of_characters() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -24,7 +33,7 @@ def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
 
     Where a vocabulary's merges stand in the order of their ids, ``tiktoken``
     gives these ids several times faster. Other vocabularies, and texts that
-    spell out a special token, go through ``tokenizers`` itself.
+    spell out a special token or hold very long white space, go through ``tokenizers`` itself.
     """
     import tiktoken
     import tokenizers
@@ -43,4 +52,4 @@ def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     known = _bytes_of_characters()
     ranks = {bytes(known[c] for c in token): i for token, i in ids.items() if token not in special}
     fast = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: slow(text) if any(s in text for s in special) else np.array(fast.encode_ordinary(text), np.uint32)
+    return lambda text: slow(text) if any(s in text for s in special) or _has_long_space(text) else np.array(fast.encode_ordinary(text), np.uint32)
