@@ -57,9 +57,13 @@ def _most_different(percent: int) -> int:
     return int(128 * p + 6 * (128 * p * (1 - p)) ** 0.5)
 
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("low_a", pa.int64()), ("low_b", pa.int64()), ("odd_a", pa.int64()), ("odd_b", pa.int64()), ("registers", pa.binary()), ("shingles", pa.binary())])
-_SETS_DDL = "doc_id long, n long, set_a long, set_b long, low_a long, low_b long, odd_a long, odd_b long, registers binary, shingles binary"
-_SIGNS = ["low_a", "low_b", "odd_a", "odd_b", "registers", "shingles"]
+GROUPS = 512
+"""Groups of shingles whose numbers are compared as even or odd."""
+
+_ODD = [f"odd_{i}" for i in range(GROUPS // 64)]
+_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("low_a", pa.int64()), ("low_b", pa.int64()), *((c, pa.int64()) for c in _ODD), ("registers", pa.binary()), ("shingles", pa.binary())])
+_SETS_DDL = "doc_id long, n long, set_a long, set_b long, low_a long, low_b long, " + "".join(f"{c} long, " for c in _ODD) + "registers binary, shingles binary"
+_SIGNS = ["low_a", "low_b", *_ODD, "registers", "shingles"]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -95,11 +99,11 @@ def _registers(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _odd(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each of 128 groups of shingles, whether a row has an odd number. Rows differ in at least as many shingles as bits."""
+    """For each group of shingles, whether a row has an odd number. Rows differ in at least as many shingles as bits."""
     rows = len(starts) - 1
-    group = np.repeat(np.arange(rows), np.diff(starts)) * 128 + (hashes & np.uint64(127)).astype(np.int64)
-    odd = (np.bincount(group, minlength=rows * 128) & 1).astype(bool)
-    return np.packbits(odd.reshape(rows, 128), axis=1).view(np.int64)
+    group = np.repeat(np.arange(rows), np.diff(starts)) * GROUPS + (hashes & np.uint64(GROUPS - 1)).astype(np.int64)
+    odd = (np.bincount(group, minlength=rows * GROUPS) & 1).astype(bool)
+    return np.packbits(odd.reshape(rows, GROUPS), axis=1).view(np.int64)
 
 
 def _described(words: int, percent: int):
@@ -115,7 +119,7 @@ def _described(words: int, percent: int):
                 shingles = [hashes[x:y].tobytes() if _has_small_partners(y - x, percent) else None for x, y in zip(starts[:-1], starts[1:])]
                 odd = _odd(hashes, starts)
                 low = np.packbits((found[:, :128] & 1).astype(bool), axis=1).view(np.int64)
-                yield batch({"doc_id": ids.slice(i, j - i), "n": n, "set_a": a.view(np.int64), "set_b": c.view(np.int64), "low_a": low[:, 0].copy(), "low_b": low[:, 1].copy(), "odd_a": odd[:, 0].copy(), "odd_b": odd[:, 1].copy(), "registers": registers, "shingles": shingles}, _SETS)
+                yield batch({"doc_id": ids.slice(i, j - i), "n": n, "set_a": a.view(np.int64), "set_b": c.view(np.int64), "low_a": low[:, 0].copy(), "low_b": low[:, 1].copy(), **{c: odd[:, k].copy() for k, c in enumerate(_ODD)}, "registers": registers, "shingles": shingles}, _SETS)
 
     return run
 
@@ -232,13 +236,13 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
     texts = docs.join(large, docs["doc_id"] == large["node"], "left_semi").dropDuplicates(["doc_id"])
     sets = texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_full_sets(words), "node long, shingles binary")
     sets = settled(sets.union(small.join(involved, "node", "left_semi")))
-    signs = settled(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", "odd_a", "odd_b", "registers"))
+    signs = settled(nodes.join(involved, "node", "left_semi").select("node", "n", "low_a", "low_b", *_ODD, "registers"))
 
     def close(x: str, y: str) -> Column:
-        """Whether the groups with an odd number of shingles allow the threshold, for pairs with a small set."""
-        n, odd_a, odd_b = ([F.col(side.format(c)) for side in (x, y)] for c in ("n", "odd_a", "odd_b"))
-        differ = F.bit_count(odd_a[0].bitwiseXOR(odd_a[1])) + F.bit_count(odd_b[0].bitwiseXOR(odd_b[1]))
-        return (100 + percent) * differ <= (100 - percent) * (n[0] + n[1])
+        """Whether the groups with an odd number of shingles allow the threshold. No link fails this."""
+        n_x, n_y = F.col(x.format("n")), F.col(y.format("n"))
+        differ = sum((F.bit_count(F.col(x.format(c)).bitwiseXOR(F.col(y.format(c)))) for c in _ODD), F.lit(0))
+        return (100 + percent) * differ <= (100 - percent) * (n_x + n_y)
 
     tested, links, turn = None, None, 0
     while True:
@@ -258,13 +262,13 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
         if turn < STAR_ROUNDS:
             pairs = where.join(spread.select("band", "pivot"), "band").where("part <> pivot.part").select(F.col("node").alias("x"), F.col("pivot.node").alias("y"))
         else:
-            # What a pair can share at most, by size, own shingles and 128 bits of either kind, is part of the join.
+            # What a pair can share at most, by size, own shingles and bits of either kind, is part of the join.
             open_bands = where.join(spread.select("band"), "band", "left_semi").join(signs.drop("registers"), "node")
             open_bands = settled(open_bands)
-            x, y = (F.struct("node", "part", "n", "own", "low_a", "low_b", "odd_a", "odd_b") for _ in range(2))
+            x, y = (F.struct("node", "part", "n", "own", "low_a", "low_b", *_ODD) for _ in range(2))
             differ = F.bit_count(F.col("x.low_a").bitwiseXOR(F.col("y.low_a"))) + F.bit_count(F.col("x.low_b").bitwiseXOR(F.col("y.low_b")))
             smaller, common = F.least("x.n", "y.n"), F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
-            may = (F.col("x.part") < F.col("y.part")) & (100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)) & F.when(smaller < SMALL_SET, close("x.{}", "y.{}")).otherwise(differ <= _most_different(percent))
+            may = (F.col("x.part") < F.col("y.part")) & (100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)) & close("x.{}", "y.{}") & ((smaller < SMALL_SET) | (differ <= _most_different(percent)))
             left, right = open_bands.select("band", x.alias("x")), open_bands.select(F.col("band").alias("other"), y.alias("y"))
             pairs = left.join(right, (F.col("band") == F.col("other")) & may).select(F.col("x.node").alias("x"), F.col("y.node").alias("y"))
         pairs = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("x").alias("bands"), F.first("x").alias("x"))
@@ -275,8 +279,8 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
             pairs = pairs.groupBy("x").agg(F.max_by(F.struct("a", "b"), "bands").alias("p")).select("p.*").distinct()
         else:
             pairs = pairs.select("a", "b")
-        x, y = (signs.select(F.col("node").alias(side), F.struct("n", "odd_a", "odd_b").alias(f"s{side}"), F.col("n").alias(f"n{side}"), F.col("registers").alias(f"r{side}")) for side in "ab")
-        sides = pairs.join(x, "a").join(y, "b").where((F.least("na", "nb") >= SMALL_SET) | close("sa.{}", "sb.{}"))
+        x, y = (signs.select(F.col("node").alias(side), F.struct("n", *_ODD).alias(f"s{side}"), F.col("n").alias(f"n{side}"), F.col("registers").alias(f"r{side}")) for side in "ab")
+        sides = pairs.join(x, "a").join(y, "b").where(close("sa.{}", "sb.{}"))
         likely = sides.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(_likely(percent), "a long, b long")
         checked = likely.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b").mapInArrow(_confirmed(percent), "a long, b long, ok boolean")
         checked = settled(checked)
