@@ -8,8 +8,9 @@ mix of characters. Expectation-maximisation estimates from all candidates how
 reliable each labeler is, and the resulting soft labels train a naive Bayes
 classifier on the form of the span, which decides together with the votes.
 
-Everything runs in DataFrame functions. Null text counts as empty, repeated
-rows get equal results, and a corpus without candidates adds no spans.
+Everything runs in DataFrame functions, in time linear in a text's length and
+matches. Null text counts as empty, repeated rows get equal results, a corpus
+without candidates adds no spans, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -45,21 +46,82 @@ EM_TURNS = 25
 SURE = 0.9
 """Probability from which a candidate counts as a credential."""
 
-_SPANS = "array<struct<start:int,stop:int,value:string>>"
+_SPAN = "struct<start:int,stop:int,value:string,before:string>"
+_SPANS = f"array<{_SPAN}>"
+CONTEXT = 24
+"""Characters before a match that the labelers see."""
+_BLOCK = 32
+_CHUNK = 512
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern that never matches nothing: start and stop in code points, and value."""
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scanned(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a carried value; ``step`` gives the next carried value and an array of results.
+
+    Results grow in blocks and blocks of blocks, since every addition to a list
+    copies all of it, which takes quadratic time on texts with very many matches.
+    """
+    state = lambda value, out: F.struct(value.alias("carry"), out.alias("out"))
 
     def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
+        value, out = step(done["carry"], x)
+        return state(value, F.concat(done["out"], out))
+
+    def through(a: Column) -> Column:
+        def part(value: Column, start: Column, size: int, count: Column) -> Column:
+            """Carried value and results after ``count`` parts of this size, from this place on."""
+            nothing = state(value, F.array().cast(f"array<{kind}>"))
+            if size == 1:
+                return F.aggregate(F.slice(a, start + 1, count), nothing, add)
+
+            def block(done: Column, k: Column) -> Column:
+                at = start + k * size
+                smaller = size // _BLOCK
+                left = ((F.size(a) - at) / smaller).cast("int") + int(smaller > 1)
+                return _bound(part(done["carry"], at, smaller, F.least(F.lit(_BLOCK), left)), lambda x: state(x["carry"], F.concat(done["out"], x["out"])))
+
+            return F.aggregate(F.sequence(F.lit(0), count - 1), nothing, block)
+
+        return part(carry, F.lit(0), _BLOCK**2, (F.size(a) / _BLOCK**2).cast("int") + 1)["out"]
+
+    return _bound(items, through)
+
+
+def located(text: Column, pattern: str) -> Column:
+    """Matches of a pattern that never matches nothing: start and stop in code points, value, and the characters before it."""
+    part = lambda gap, value: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT)).alias("tail"), value.alias("value"))
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), part)
+
+    def step(last: Column, x: Column) -> tuple[Column, Column]:
+        start = last["stop"] + x["gap"]
         stop = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), x["value"].alias("value"))
-        return F.when(x["value"].isNull(), done).otherwise(F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
+        before = F.right(F.concat(last["value"], x["tail"]), F.lit(CONTEXT))
+        span = F.struct(start.alias("start"), stop.alias("stop"), x["value"].alias("value"), before.alias("before"))
+        # After the last match there is a gap without a value.
+        return F.struct(stop.alias("stop"), x["value"].alias("value")), F.when(x["value"].isNull(), F.array().cast(_SPANS)).otherwise(F.array(span))
+
+    return _scanned(parts, F.struct(F.lit(0).alias("stop"), F.lit("").alias("value")), step, _SPAN)
+
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(parts, start, add, lambda done: done["spans"])
+def _apart(found: Column, base: Column) -> Column:
+    """The spans in ``found``, which do not overlap each other, that overlap none in ``base``."""
+    event = lambda own: lambda x: F.struct(x["start"].alias("start"), F.lit(own).alias("own"), x.alias("span"))
+    end = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(False).alias("own"), F.lit(None).cast(_SPAN).alias("span"))
+    events = F.sort_array(F.concat(F.transform(found, event(True)), F.transform(base, event(False)), F.array(end)))
+
+    def step(last: Column, x: Column) -> tuple[Column, Column]:
+        # A span waits for the next event, which shows whether a base span starts inside it.
+        free = last["waits"].isNotNull() & (x["own"] | (last["waits"]["stop"] <= x["start"]))
+        waits = F.when(x["own"] & (x["start"] >= last["reach"]), x["span"])
+        reach = F.when(x["own"], last["reach"]).otherwise(F.greatest(last["reach"], x["span"]["stop"]))
+        return F.struct(reach.alias("reach"), waits.alias("waits")), F.when(free, F.array(last["waits"])).otherwise(F.array().cast(_SPANS))
+
+    first = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(_SPAN).alias("waits"))
+    return F.when((F.size(found) > 0) & (F.size(base) > 0), _scanned(events, first, step, _SPAN)).otherwise(found)
 
 
 def _digits(value: Column) -> Column:
@@ -96,13 +158,10 @@ def with_base_spans(rows: DataFrame) -> DataFrame:
 
 def _with_candidates(rows: DataFrame) -> DataFrame:
     """Add ``candidates``: runs outside base spans that may be credentials, with votes and features of form."""
-    base = F.concat("email", "ip", "card", "phone")
-    free = lambda x: ~F.exists(F.col("__base"), lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]))
-    rows = rows.withColumn("__base", base).withColumn("__found", _spans(F.col("text"), F.col("text").rlike("[0-9]"), CANDIDATE, lambda v: F.lit(True)))
+    rows = rows.withColumn("__base", F.concat("email", "ip", "card", "phone")).withColumn("__found", _spans(F.col("text"), F.col("text").rlike("[0-9]"), CANDIDATE, lambda v: F.lit(True)))
 
     def described(x: Column) -> Column:
-        value, n = x["value"], F.length(x["value"])
-        before = F.substring(F.col("text"), F.greatest(x["start"] - 23, F.lit(1)), F.least(x["start"], F.lit(24)))
+        value, before, n = x["value"], x["before"], F.length(x["value"])
         digits = F.length(_digits(value))
         turns = F.length(F.regexp_replace(value, "[0-9]+", "0")) - F.length(F.regexp_replace(value, "[0-9]+", ""))
         votes = [value.rlike(KEY_SHAPES), before.rlike(SECRET_WORDS), before.rlike(ASSIGNED), turns >= 3]
@@ -113,7 +172,7 @@ def _with_candidates(rows: DataFrame) -> DataFrame:
         ]
         return F.struct(x["start"].alias("start"), x["stop"].alias("stop"), value.rlike(ISSUED_KEYS).alias("issued"), *(v.alias(k) for k, v in zip(LABELERS + FEATURES, votes + form)))
 
-    return rows.withColumn("candidates", F.transform(F.filter("__found", free), described)).drop("__base", "__found")
+    return rows.withColumn("candidates", F.transform(_apart(F.col("__found"), F.col("__base")), described)).drop("__base", "__found")
 
 
 @dataclass
@@ -195,15 +254,24 @@ def found(docs: DataFrame) -> DataFrame:
 def redacted(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, in its columns, with each span in ``text`` replaced by its kind, such as ``[EMAIL]``. Null stays null."""
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("d"), F.coalesce("text", F.lit("")).alias("text"))
-    names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    text = F.col("text")
-
-    def cut(done: Column, x: Column) -> Column:
-        parts = F.array(F.substring(text, done["at"] + 1, x["start"] - done["at"]), names[x["kind"]])
-        return F.when(x["start"] < done["at"], F.struct(F.greatest(done["at"], x["stop"]).alias("at"), done["parts"].alias("parts"))).otherwise(
-            F.struct(x["stop"].alias("at"), F.concat(done["parts"], parts).alias("parts")))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.array_join(F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, F.length(text)))), "")
-    rows = with_spans(rows).withColumn("__clean", F.when(F.size("spans") > 0, F.aggregate("spans", start, cut, rest)).otherwise(F.col("d.text")))
+    names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS), F.lit(""))
+
+    def clean(chunks: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
+            # Counting characters from the start of a long text for every span would take quadratic time.
+            first = (start / _CHUNK).cast("int")
+            near = F.array_join(F.slice(chunks, first + 1, (stop / _CHUNK).cast("int") - first + 1), "")
+            return F.substring(near, start % _CHUNK + 1, stop - start)
+
+        def step(at: Column, x: Column) -> tuple[Column, Column]:
+            parts = F.array(between(at, x["start"]), names[x["kind"]])
+            return F.greatest(at, x["stop"]), F.when(x["start"] < at, F.array().cast("array<string>")).otherwise(parts)
+
+        # The end of the text is a span without a name.
+        size = F.length("text")
+        end = F.struct(size.alias("start"), F.lit(len(KINDS)).alias("kind"), size.alias("stop"))
+        return F.array_join(_scanned(F.concat("spans", F.array(end)), F.lit(0), step, "string"), "")
+
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}+"), F.lit(0))
+    rows = with_spans(rows).withColumn("__clean", F.when(F.size("spans") > 0, _bound(chunks, clean)).otherwise(F.col("d.text")))
     return rows.select(*(F.col("__clean").alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
