@@ -57,9 +57,10 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Under which licence is each web page, by its own notice or that of a directory above it?"""
-    pages = spark.read.parquet(f"{folder}/pages.parquet")
-    return licences.licensed(licences.page_files(pages)).drop("text")
+    """Under which licence is each web page and document, by its own notice or that of a directory above it?"""
+    pages = licences.page_files(spark.read.parquet(f"{folder}/pages.parquet"))
+    files = pages.unionByName(licences.document_files(_documents(spark, folder)), allowMissingColumns=True)
+    return licences.licensed(files).drop("text")
 
 
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:
