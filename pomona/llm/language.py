@@ -52,7 +52,8 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Four characters from the one before each letter on, in lower case with 0 for what is no letter; start of each text."""
     texts = [t.lower() for t in texts]
     codes = np.frombuffer((" " + "  ".join(texts) + "   ").encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(_letters()[codes], codes & np.uint32(0xFFFF), 0).astype(np.uint64)
+    # Only what is no letter gives 0, also where a letter's low bits are 0.
+    codes = np.where(_letters()[codes], np.maximum(codes & np.uint32(0xFFFF), 1), 0).astype(np.uint64)
     letter = np.flatnonzero(codes)
     grams = codes[letter - 1] | codes[letter] << np.uint64(16) | codes[letter + 1] << np.uint64(32) | codes[letter + 2] << np.uint64(48)
     ends = np.cumsum([len(t) + 2 for t in texts])
