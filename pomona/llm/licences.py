@@ -134,10 +134,11 @@ def classified(passages: DataFrame) -> DataFrame:
     words = near.select("passage", (F.size("words") - F.size("known")).alias("unknown"), F.explode("known").alias("word"))
     # The notices are a fixed list, so every task can hold them.
     norms = words.join(F.broadcast(weights), "word").groupBy("passage").agg(F.sqrt(F.sum("square") + F.first("unknown") * RAREST**2).alias("norm"))
-    dots = words.join(F.broadcast(notices), "word").groupBy("passage", "licence", "notice", "versions").agg(F.sum("product").alias("dot"))
+    dots = words.join(F.broadcast(notices), "word").groupBy("passage", "licence", "notice", "versions").agg(F.sum("product").alias("dot"), F.count("word").alias("shared"))
     said = F.regexp_extract_all("passage", F.lit(VERSION), F.lit(0))
     scores = dots.join(norms, "passage").withColumn("score", F.round(F.col("dot") / F.col("norm"), 9))
-    scores = scores.where((F.col("score") >= CLOSE) & (F.size(F.array_except("versions", said)) == 0))
+    # One word alone is no notice: "mit" is also German.
+    scores = scores.where((F.col("shared") > 1) & (F.col("score") >= CLOSE) & (F.size(F.array_except("versions", said)) == 0))
     best = scores.groupBy("passage").agg(F.min(F.struct((-F.col("score")).alias("far"), "licence")).alias("b"))
     return best.select("passage", "b.licence", (-F.col("b.far")).alias("score"))
 
