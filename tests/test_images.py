@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pomona.operators import images as img
@@ -209,3 +210,16 @@ def test_column_of_bytes_decodes_in_batch_and_stream(spark, scratch):
     stream = img.decode_images(img.decode_column(spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows")))
     stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == sorted(map(tuple, decoded))
+
+
+def test_resized_images_leave_in_small_batches():
+    n = 900
+    rows = pa.RecordBatch.from_pydict({
+        "path": [f"p{i}" for i in range(n)], "height": [2] * n, "width": [2] * n, "n_channels": [1] * n,
+        "data": [bytes([i % 256] * 4) for i in range(n)]})
+    sizes, paths = [], []
+    for batch in img.resized_batches(iter([rows]), 224, 224):
+        sizes.append(sum(len(d.as_buffer()) for d in batch["data"]))
+        paths += batch["path"].to_pylist()
+        assert batch["data"][0].as_py() == bytes([int(batch["path"][0].as_py()[1:]) % 256]) * (224 * 224 * 3)
+    assert max(sizes) <= img.RESULT_BYTES and paths == rows["path"].to_pylist()
