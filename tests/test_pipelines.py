@@ -134,3 +134,10 @@ def test_backfill_refreshes_missing_and_stale_once(spark, folder, scratch):
     assert again.count() == len(decodable)
     assert spark.read.parquet(out + "/new").count() == len(decodable) - 1
     assert spark.read.parquet(out + "/quarantine").count() == 1
+
+
+def test_featurize_folder_caches_no_vectors(spark, folder, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(red, "persisted", lambda df: kept.append(df.columns) or df.persist())
+    pipelines.featurize_folder(spark, folder, FLAT, scratch + "/feat")
+    assert kept == []
