@@ -170,3 +170,13 @@ def test_iterative_fit_of_one_line_settles(spark):
     x = np.outer(np.arange(1.0, 31), np.ones(8))
     fit = red.subspace_iteration(frame(spark, x), "v", 8, 2, centred=True, oversample=2)
     assert np.isclose(fit.values[0], fit.total_variance) and abs(fit.values[1]) < 1e-9
+
+
+def test_passes_make_one_partial_result_for_each_core(spark, monkeypatch):
+    parts, summed = [], red._sum_chunks
+    monkeypatch.setattr(red, "_sum_chunks", lambda p, size: parts.append(p.rdd.getNumPartitions()) or summed(p, size))
+    cores = spark.sparkContext.defaultParallelism
+    df = frame(spark, np.random.default_rng(3).standard_normal((60, 5)), 5 * cores)
+    exact = red.pca_fit(df, "v", 5, 2)
+    assert np.allclose(exact.values, red.subspace_iteration(df, "v", 5, 2, centred=True).values)
+    assert set(parts) == {cores}
